@@ -81,6 +81,11 @@ def parsed_fields(p: Column) -> list[Column]:
     ]
 
 
+def flat_user_id(p: Column) -> Column:
+    """user.id as decimal text, '0' when absent or null."""
+    return F.coalesce(strict_long(p["user"]["id"]).cast("string"), F.lit("0"))
+
+
 def flat_fields(p: Column) -> list[Column]:
     """The flat post of a kept message, with `created_ts` last."""
     created_ts = parse_created_at(p["created_at"])
@@ -88,7 +93,7 @@ def flat_fields(p: Column) -> list[Column]:
         p["id_str"].alias("id_str"),
         format_created_at(created_ts).alias("created_at"),
         F.coalesce(strict_int(p["favorite_count"]), F.lit(0)).alias("favorite_count"),
-        F.coalesce(strict_long(p["user"]["id"]).cast("string"), F.lit("0")).alias("user_id"),
+        flat_user_id(p).alias("user_id"),
         p["user"]["name"].alias("user_name"),
         p["user"]["location"].alias("user_location"),
         sanitize_text(p["text"]).alias("text"),
@@ -114,6 +119,6 @@ def rejected(validated: DataFrame, keys: list[str], value: str = "raw_value") ->
             .select(*keys, F.col("outcome").alias("reason"), F.col(value).alias("raw_value")))
 
 
-__all__ = ["FLAT_FIELDS", "POSTS_COLUMNS", "flatten_posts", "is_json_object", "outcome",
+__all__ = ["FLAT_FIELDS", "POSTS_COLUMNS", "flat_user_id", "flatten_posts", "is_json_object", "outcome",
            "parse_posts", "parse_value", "parsed_fields", "rejected", "validate",
            "with_parsed"]

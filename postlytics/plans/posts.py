@@ -57,3 +57,12 @@ def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected frame with its reason and raw value, once per frame."""
     return distinct_frames(ingest.rejected(validated_frames(spark, data_dir), FRAME_KEY))
+
+
+def quarantine_rejected_frames(spark: SparkSession, data_dir: str,
+                               path: str | None = None) -> DataFrame:
+    """Write every rejected frame with its reason to a quarantine folder and read it back."""
+    from postlytics.session import run_folder
+    path = path or f"{run_folder(spark, 'quarantine')}/rejected"
+    rejected_frames(spark, data_dir).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
