@@ -130,3 +130,51 @@ def global_view_from_new_session(df: DataFrame, view: str) -> DataFrame:
 def sql_on_file(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     """Query a file by its path in SQL, without registering a table."""
     return spark.sql(f"SELECT * FROM {fmt}.`{path}`")
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return jpath.getFileSystem(conf), jpath
+
+
+def move_data_files(spark: SparkSession, src: str, archive: str) -> int:
+    """Move the data files of folder `src` (recursively) into folder `archive`,
+    keeping their relative paths; return how many were moved. Files are renamed,
+    never copied or deleted, so the move is cheap on one file system."""
+    fs, root = _hadoop_fs(spark, src)
+    _, dst_root = _hadoop_fs(spark, archive)
+    jvm = spark.sparkContext._jvm
+    files = fs.listFiles(root, True)
+    moved = 0
+    root_uri = fs.makeQualified(root).toUri().getPath().rstrip("/")
+    while files.hasNext():
+        status = files.next()
+        path = status.getPath()
+        rel = path.toUri().getPath()[len(root_uri):].lstrip("/")
+        if rel.split("/")[-1].startswith(("_", ".")):
+            continue
+        target = jvm.org.apache.hadoop.fs.Path(dst_root, rel)
+        fs.mkdirs(target.getParent())
+        if fs.rename(path, target):
+            moved += 1
+    return moved
+
+
+def load_lines_into(spark: SparkSession, table: str, rows: DataFrame, src: str,
+                    mode: str = "copy", archive: str | None = None) -> int:
+    """Append parsed rows read from the files in `src` to `table`.
+
+    mode 'copy' keeps the source files, so loading twice doubles the rows.
+    mode 'move' consumes them: after the append commits, the files are moved out
+    of `src` into `archive`, like LOAD DATA INPATH moves files into a table.
+    """
+    if mode not in ("copy", "move"):
+        raise ValueError(f"mode must be 'copy' or 'move', not {mode!r}")
+    if mode == "move" and not archive:
+        raise ValueError("mode 'move' needs an archive folder")
+    append_to_table(rows, table)
+    if mode == "move":
+        return move_data_files(spark, src, archive)
+    return 0
