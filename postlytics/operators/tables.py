@@ -23,7 +23,7 @@ def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
+def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -48,10 +48,10 @@ def create_external_table(spark: SparkSession, name: str, location: str,
     """Declare a table over existing files if it is missing; dropping it keeps them."""
     opts = ""
     if options:
-        opts = " OPTIONS (" + ", ".join(f"{_literal(k)} {_literal(v)}"
+        opts = " OPTIONS (" + ", ".join(f"{sql_string(k)} {sql_string(v)}"
                                         for k, v in options.items()) + ")"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({_ddl_columns(schema)}) "
-              f"USING {fmt}{opts} LOCATION {_literal(location)}")
+              f"USING {fmt}{opts} LOCATION {sql_string(location)}")
     return spark.table(name)
 
 
@@ -67,7 +67,7 @@ def create_posts_table(spark: SparkSession, name: str, schema: T.StructType = FL
 def list_tables(spark: SparkSession, database: str, pattern: str) -> DataFrame:
     """Names of the tables in `database` matching a case-insensitive pattern
     ('*' any characters, '|' alternatives)."""
-    return spark.sql(f"SHOW TABLES IN {quote_name(database)} LIKE {_literal(pattern)}") \
+    return spark.sql(f"SHOW TABLES IN {quote_name(database)} LIKE {sql_string(pattern)}") \
         .where(~F.col("isTemporary")).select(F.col("tableName").alias("table_name"))
 
 
@@ -132,7 +132,7 @@ def sql_on_file(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {fmt}.`{path}`")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -143,8 +143,8 @@ def move_data_files(spark: SparkSession, src: str, archive: str) -> int:
     """Move the data files of folder `src` (recursively) into folder `archive`,
     keeping their relative paths; return how many were moved. Files are renamed,
     never copied or deleted, so the move is cheap on one file system."""
-    fs, root = _hadoop_fs(spark, src)
-    _, dst_root = _hadoop_fs(spark, archive)
+    fs, root = hadoop_fs(spark, src)
+    _, dst_root = hadoop_fs(spark, archive)
     jvm = spark.sparkContext._jvm
     files = fs.listFiles(root, True)
     moved = 0

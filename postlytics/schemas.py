@@ -70,4 +70,7 @@ POSTS_SCHEMA = T.StructType([
 ])
 POSTS_COLUMNS = POSTS_SCHEMA.fieldNames()
 
+# posts plus the broker time of each frame.
+POSTS_TS_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("msg_ts", T.TimestampType())])
+
 OUTCOMES = ["kept", "malformed", "missing_id", "missing_user", "missing_text"]
