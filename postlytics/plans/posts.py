@@ -29,6 +29,13 @@ def posts_with_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_frames(kept)
 
 
+def posts_with_lang(spark: SparkSession, data_dir: str) -> DataFrame:
+    """posts plus the post's language code (as given), one row per kept frame."""
+    kept = ingest.flatten_posts(validated_frames(spark, data_dir), FRAME_KEY,
+                                [F.col("p")["lang"].alias("lang")])
+    return distinct_frames(kept)
+
+
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts relation: one flat row per kept frame; copies of a frame count once."""
     kept = ingest.flatten_posts(validated_frames(spark, data_dir), FRAME_KEY)
