@@ -73,3 +73,77 @@ def quarantine_rejected_frames(spark: SparkSession, data_dir: str,
     path = path or f"{run_folder(spark, 'quarantine')}/rejected"
     rejected_frames(spark, data_dir).write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the rules above, written independently of the
+# Spark code: every stored frame once, with its outcome and its flat post.
+FRAMES_SQL = r"""
+WITH frames AS (
+  SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts, msg_value FROM post_messages
+), v AS (
+  SELECT topic, kafka_partition, msg_offset, msg_ts, decode(msg_value) AS raw FROM frames
+), o AS (
+  SELECT *, CASE WHEN json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END AS is_obj
+  FROM v
+), f AS (
+  SELECT topic, kafka_partition, msg_offset, msg_ts, raw, is_obj,
+         CASE WHEN is_obj THEN json_extract_string(raw, '$.id_str') END AS id_str,
+         CASE WHEN is_obj THEN json_extract_string(raw, '$.created_at') END AS created_at_src,
+         CASE WHEN is_obj THEN json_extract_string(raw, '$.text') END AS text_src,
+         CASE WHEN is_obj THEN json_extract_string(raw, '$.favorite_count') END AS fav,
+         CASE WHEN is_obj THEN json_extract_string(raw, '$.lang') END AS lang,
+         CASE WHEN is_obj THEN json_type(raw, '$.user') END AS user_type,
+         CASE WHEN is_obj THEN json_extract_string(raw, '$.user.id') END AS uid,
+         CASE WHEN is_obj THEN json_extract_string(raw, '$.user.name') END AS user_name,
+         CASE WHEN is_obj THEN json_extract_string(raw, '$.user.location') END AS user_location,
+         CASE WHEN is_obj THEN json_extract(raw, '$.entities') END AS entities
+  FROM o
+), c AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(fav, '-?[0-9]+') THEN TRY_CAST(fav AS INTEGER) END AS fav_int,
+    CASE WHEN regexp_full_match(uid, '-?[0-9]+') THEN TRY_CAST(uid AS BIGINT) END AS uid_long
+  FROM f
+), k AS (
+  SELECT *, CASE
+    WHEN NOT is_obj OR (fav IS NOT NULL AND fav_int IS NULL)
+         OR (uid IS NOT NULL AND uid_long IS NULL) THEN 'malformed'
+    WHEN id_str IS NULL OR id_str = '' THEN 'missing_id'
+    WHEN user_type IS NULL OR user_type = 'NULL' THEN 'missing_user'
+    WHEN text_src IS NULL THEN 'missing_text'
+    ELSE 'kept' END AS outcome
+  FROM c
+), t AS (
+  SELECT *, timezone('UTC', try_strptime(substr(created_at_src, 5), '%b %d %H:%M:%S %z %Y'))
+            AS created_ts
+  FROM k
+)
+SELECT topic, kafka_partition, msg_offset, msg_ts, raw, is_obj, outcome, lang, entities,
+       created_at_src, text_src, fav, uid, id_str,
+       strftime(created_ts, '%Y%m%d:%H:%M:%S') AS created_at,
+       coalesce(fav_int, 0) AS favorite_count,
+       coalesce(CAST(uid_long AS VARCHAR), '0') AS user_id, user_name, user_location,
+       replace(replace(replace(text_src, chr(10), ' '), chr(13), ' '), ';', '.') AS text,
+       created_ts
+FROM t
+"""
+
+# The posts relation (kept frames) as reference SQL.
+POSTS_SQL = f"SELECT * FROM ({FRAMES_SQL}) AS frames_checked WHERE outcome = 'kept'"
+
+OUTCOME_COUNTS_SQL = f"""
+SELECT o.outcome, count(f.outcome) AS frames
+FROM (VALUES ('kept'), ('malformed'), ('missing_id'), ('missing_user'), ('missing_text')) o(outcome)
+LEFT JOIN ({FRAMES_SQL}) f ON f.outcome = o.outcome
+GROUP BY o.outcome
+"""
+
+PARSED_POSTS_SQL = f"""
+SELECT topic, kafka_partition, msg_offset, id_str, created_at_src AS created_at,
+       text_src AS text, fav AS favorite_count, lang, uid AS user_id, user_name, user_location
+FROM ({FRAMES_SQL}) f WHERE is_obj
+"""
+
+REJECTED_FRAMES_SQL = f"""
+SELECT topic, kafka_partition, msg_offset, outcome AS reason, raw AS raw_value
+FROM ({FRAMES_SQL}) f WHERE outcome <> 'kept'
+"""

@@ -10,6 +10,7 @@ from postlytics.operators import entities as E
 from postlytics.operators import reports as R
 from postlytics.operators.sinks import export_report
 from postlytics.operators.tables import save_table
+from postlytics.plans import posts as posts_sql
 from postlytics.plans.posts import posts, posts_with_ts, validated_frames
 from postlytics.schemas import FRAME_KEY
 from postlytics.session import run_database, run_folder
@@ -118,3 +119,80 @@ def project_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.top_hashtags(project_entities(spark, data_dir), 20)
+
+
+# Reference SQL (DuckDB) of the reports, over the reference posts relation.
+_POSTS = f"({posts_sql.POSTS_SQL}) AS posts"
+# Whitespace as in the Spark code, for DuckDB's regular expressions.
+_WS = r"[\s\pZ\x0b\x1c-\x1f\x85]+"
+
+COUNT_POSTS_SQL = f"SELECT count(*) AS posts FROM {_POSTS}"
+
+POSTS_PER_HOUR_SQL = f"SELECT substr(created_at, 1, 11) AS time, count(*) AS count FROM {_POSTS} GROUP BY 1"
+
+AVG_LENGTH_BY_LOCATION_SQL = (
+    f"SELECT user_location, avg(length(text)) AS alen FROM {_POSTS} GROUP BY 1")
+
+POSTS_PER_USER_SQL = f"SELECT user_id, count(*) AS cnt FROM {_POSTS} GROUP BY 1"
+
+TOP_USERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, user_id) AS INTEGER) AS rank, user_id, cnt
+FROM ({POSTS_PER_USER_SQL}) u ORDER BY cnt DESC, user_id LIMIT 20
+"""
+
+AVG_WORDS_BY_LOCATION_SQL = f"""
+SELECT user_location,
+       avg(len(list_filter(regexp_split_to_array(text, '{_WS}'), lambda x: x <> ''))) AS avg_words
+FROM {_POSTS} GROUP BY 1
+"""
+
+COUNT_IN_TIME_RANGE_SQL = f"""
+SELECT count(*) AS cnt FROM {_POSTS}
+WHERE created_ts BETWEEN
+  timezone('UTC', strptime(substr('{RANGE_START}', 5), '%b %d %H:%M:%S %z %Y'))
+  AND timezone('UTC', strptime(substr('{RANGE_END}', 5), '%b %d %H:%M:%S %z %Y'))
+"""
+
+LENGTH_REPORT_STATS_SQL = f"""
+SELECT count(alen) AS n, avg(alen) AS mean, stddev_samp(alen) AS stddev, min(alen) AS min,
+       max(alen) AS max
+FROM ({AVG_LENGTH_BY_LOCATION_SQL}) r
+"""
+
+CLEAN_POST_TEXT_SQL = f"""
+SELECT topic, kafka_partition, msg_offset,
+       array_to_string(list_filter(regexp_split_to_array(text, '{_WS}'),
+         lambda x: x <> '' AND NOT (contains(x, 'http') OR starts_with(x, '@')
+                               OR starts_with(x, '#') OR x = 'RT')), ' ') AS cleaned
+FROM {_POSTS}
+"""
+
+WORD_CLOUD_COUNTS_SQL = f"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(lower(cleaned), '\\p{{L}}[\\p{{L}}'']*')) AS word
+      FROM ({CLEAN_POST_TEXT_SQL}) c) w
+WHERE word NOT IN (SELECT lower(word) FROM stop_words)
+GROUP BY word
+"""
+
+TOP_HASHTAGS_SQL = f"""
+WITH tags AS (
+  SELECT CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.text')
+              ELSE json_extract_string(e, '$') END AS tag
+  FROM (SELECT unnest(json_extract(entities, '$.hashtags[*]')) AS e FROM {_POSTS}) x
+), counted AS (
+  SELECT tag, count(*) AS cnt FROM tags WHERE tag IS NOT NULL GROUP BY tag
+)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, tag) AS INTEGER) AS rank, tag, cnt
+FROM counted ORDER BY cnt DESC, tag LIMIT 20
+"""
+
+LOCATION_SHARE_SQL = f"""
+WITH top AS (
+  SELECT user_location, alen FROM ({AVG_LENGTH_BY_LOCATION_SQL}) r
+  ORDER BY alen DESC, user_location NULLS FIRST LIMIT 20
+)
+SELECT user_location, alen,
+       CASE WHEN sum(alen) OVER () <> 0 THEN round(100 * alen / sum(alen) OVER (), 1) END AS pct
+FROM top
+"""
