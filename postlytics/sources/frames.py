@@ -15,7 +15,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """Frames stored as Parquet (a file or a folder of files)."""
-    return spark.read.parquet(path).select(*FRAME_SCHEMA.fieldNames())
+    return spread_small_scan(spark.read.schema(FRAME_SCHEMA).parquet(path))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing JSON is the costly step of every job and runs in the scan's tasks;
+    a store of one or a few unsplittable files would otherwise parse on one core.
+    A large store already has far more splits than cores and is left as it is,
+    so this never adds a shuffle of big data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *FRAME_KEY)
+    return df
 
 
 def from_kafka_columns(df: DataFrame) -> DataFrame:
