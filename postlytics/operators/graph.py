@@ -8,51 +8,63 @@ from pyspark.sql import functions as F
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300) -> DataFrame:
+             max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
     """(node, rank) for the graph of distinct (src, dst) edges without self-loops.
 
     Uniform teleport; the mass of nodes without out-edges is spread uniformly
     over all nodes, so ranks sum to 1. Power iteration runs until the L1 change
-    falls below `tol`. Edges are hash-partitioned by source once and reused, so
-    each iteration shuffles only the rank vector and the per-target sums (which
-    Spark combines map-side, so a much-mentioned node costs one row per task).
-    Each iteration's ranks are checkpointed to the session's checkpoint folder:
-    an iteration reads the previous ranks twice, so without cutting the lineage
-    the plan would double in size every round.
+    falls below `tol`.
+
+    Edges, plus one zero-weight row per node that carries its previous rank
+    and whether it has out-edges, are hash-partitioned by source once and
+    reused. Each iteration joins them with the ranks and sums per target (Spark
+    combines the sums map-side, so a much-mentioned node costs one row per
+    task); it is one Spark job, which also returns the change and the dangling
+    mass for the next round. Every `checkpoint_every` iterations the ranks are
+    checkpointed to the session's checkpoint folder to cut the lineage.
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    w_edges = (e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-               .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
     nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node")))
              .distinct()
              .join(outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
                    "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    nodes = nodes.checkpoint()
+             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+             .checkpoint())
     n = nodes.count()
     if n == 0:
-        w_edges.unpersist()
         return spark.createDataFrame([], "node string, rank double")
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    weighted = e.join(outdeg, "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"),
+        F.lit(False).alias("is_self"), F.lit(None).cast("boolean").alias("has_out"))
+    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                          F.lit(0.0).alias("w"), F.lit(True).alias("is_self"), "has_out")
+    plan = (weighted.unionByName(selves).repartition("src")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    dangling = nodes.where(~F.col("has_out")).count() / n
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        contrib = (w_edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        new = (ranks.select("node", "has_out", F.col("rank").alias("old"))
-               .join(contrib, "node", "left")
-               .select("node", "has_out", "old",
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
-                                                        + F.lit(dangling / n))).alias("rank")))
-        new = new.checkpoint()
+    previous = None
+    for i in range(1, max_iter + 1):
+        joined = plan.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        new = joined.groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("rank") * F.col("w")).alias("c"),
+            F.max(F.when(F.col("is_self"), F.col("rank"))).alias("old"),
+            F.max(F.when(F.col("is_self"), F.col("has_out"))).alias("has_out"))
+        new = new.select("node", "old", "has_out",
+                         (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n)))
+                         .alias("rank"))
+        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist(
+            StorageLevel.MEMORY_AND_DISK)
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                         F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        ranks = new.drop("old")
+        if previous is not None:
+            previous.unpersist()
+        previous = new
+        ranks = new.select("node", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
-    w_edges.unpersist()
-    return ranks.select("node", "rank")
+    plan.unpersist()
+    return ranks

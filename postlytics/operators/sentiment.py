@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +16,9 @@ def held_out(id_str: Column) -> Column:
     return id_str.rlike(r"^-?[0-9]*[05]$")
 
 
-def training_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
-    """Lower-cased word tokens, hashed word presence, L1-regularised multinomial
-    logistic regression.
+def training_pipeline(vocabulary: int = 1 << 16, reg: float = 0.02) -> Pipeline:
+    """Lower-cased word tokens, word presence over the `vocabulary` most frequent
+    training words, L1-regularised multinomial logistic regression.
 
     Posts mix a few sentiment-bearing words with many neutral ones; the L1
     penalty keeps the model on the words that carry the label. Only the text is
@@ -27,8 +27,8 @@ def training_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipelin
     """
     tokens = RegexTokenizer(inputCol=TEXT_COL, outputCol="_tokens", pattern=r"[^\p{L}\p{N}']+",
                             toLowercase=True)
-    tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=num_features,
-                   binary=True)
+    tf = CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=vocabulary,
+                         binary=True)
     index = StringIndexer(inputCol=LABEL_COL, outputCol="_label", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                             probabilityCol="_prob", rawPredictionCol="_raw",
