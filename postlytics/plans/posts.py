@@ -147,3 +147,14 @@ REJECTED_FRAMES_SQL = f"""
 SELECT topic, kafka_partition, msg_offset, outcome AS reason, raw AS raw_value
 FROM ({FRAMES_SQL}) f WHERE outcome <> 'kept'
 """
+
+
+def publish_posts_as_messages(spark: SparkSession, data_dir: str,
+                              path: str | None = None) -> DataFrame:
+    """Publish every kept post as a keyed JSON message to a message folder, read back."""
+    from postlytics.operators.publish import messages, write_messages
+    from postlytics.session import run_folder
+    path = path or f"{run_folder(spark, 'published')}/messages"
+    keyed = distinct_frames(messages(validated_frames(spark, data_dir), FRAME_KEY))
+    write_messages(keyed.select("msg_key", "msg_value"), path)
+    return spark.read.parquet(path)

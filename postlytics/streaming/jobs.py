@@ -147,6 +147,24 @@ def update_counts(frames: DataFrame, table: str, root: str, checkpoint: str, key
     return _start(validated_stream(frames).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def publish_stream(frames: DataFrame, checkpoint: str, path: str | None = None,
+                   topic: str | None = None, bootstrap_servers: str | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Publish each kept post of the stream as a keyed JSON message, to a Kafka
+    topic or to a message folder (exactly-once file sink)."""
+    from postlytics.operators.publish import messages
+    msgs = ingest.validate(frames.select(
+        *FRAME_KEY, "msg_ts", F.col("msg_value").cast("string").alias("raw_value")))
+    keyed = messages(distinct_frame_stream(msgs.select(*FRAME_KEY, "msg_ts", "p", "outcome")))
+    if topic:
+        writer = (keyed.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+                  .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                  .option("topic", topic))
+    else:
+        writer = keyed.writeStream.format("parquet").option("path", path)
+    return _start(writer, checkpoint, trigger)
+
+
 def posts_stream_to_files(frames: DataFrame, path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Kept posts with their broker time, written by the exactly-once file sink;

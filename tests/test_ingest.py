@@ -68,3 +68,24 @@ def test_parse_posts_keeps_text_of_values(spark, odd_dir):
         r = got[k]
         assert [r.id_str, r.created_at, r.text, r.favorite_count, r.lang, r.user_id,
                 r.user_name, r.user_location] == exp
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_published_messages_parse_back_to_the_same_fields(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    published = P.publish_posts_as_messages(spark, data_dir).collect()
+    parsed = P.parsed_posts(spark, data_dir).collect()
+    kept = {(r.topic, r.kafka_partition, r.msg_offset) for r in
+            P.posts(spark, data_dir).select("topic", "kafka_partition", "msg_offset").collect()}
+    fields = ["id_str", "created_at", "text", "favorite_count", "lang", "user_id", "user_name",
+              "user_location"]
+    expected = collections.Counter(tuple(r[f] for f in fields) for r in parsed
+                                   if (r.topic, r.kafka_partition, r.msg_offset) in kept)
+    got = collections.Counter()
+    for m in published:
+        obj = brute.load(m.msg_value)
+        user = obj.get("user") or {}
+        got[tuple([obj.get(f) for f in fields[:5]] + [user.get("id"), user.get("name"),
+                                                      user.get("location")])] += 1
+        assert m.msg_key == obj["id_str"]
+    assert got == expected
