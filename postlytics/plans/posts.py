@@ -54,7 +54,7 @@ def parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """validate_outcome_counts: frames per outcome, all five outcomes present."""
-    per_frame = distinct_frames(validated_frames(spark, data_dir).select(*FRAME_KEY, "outcome"))
+    per_frame = validated_frames(spark, data_dir).select(*FRAME_KEY, "outcome").distinct()
     totals = per_frame.agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
     pairs = F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).alias("frames"))
                       for o in OUTCOMES])

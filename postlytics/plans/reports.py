@@ -114,7 +114,8 @@ def repeated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_frames(E.project_entities(validated_frames(spark, data_dir), FRAME_KEY))
+    return distinct_frames(E.project_entities(validated_frames(spark, data_dir), FRAME_KEY),
+                           ["kind", "pos"])
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,14 +53,14 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def distinct_frames(df: DataFrame) -> DataFrame:
-    """One row per frame, for rows that hold the frame key and columns derived
-    from the frame alone.
-
-    Redelivered copies of a frame are exact, so their derived rows are equal and
-    a plain `distinct` removes them. Unlike `dropDuplicates(key)`, whose `first()`
-    buffers over strings force a sort-based aggregate, this plans as a hash
-    aggregate. Apply it after projecting to the needed columns, so that the
-    shuffle moves only those columns.
+def distinct_frames(df: DataFrame, extra_keys: list[str] = ()) -> DataFrame:
+    """One row per frame (and per `extra_keys` value, for operators that give a
+    frame several rows). Redelivered copies of a frame are exact, so any copy will do.
+
+    `dropDuplicates` plans as an aggregate over the key whose other columns are
+    `first()` values, so Spark prunes every column that later steps do not read:
+    a report that needs one column shuffles the key and that column, not the
+    post text. On a store hash-partitioned by the frame key (see
+    `spread_small_scan`) no shuffle is needed at all.
     """
-    return df.distinct()
+    return df.dropDuplicates([*FRAME_KEY, *extra_keys])
