@@ -116,8 +116,10 @@ def word_frequencies(cleaned: DataFrame, stop_words: DataFrame, col: str = "clea
     return counted.join(stops, "word", "left_anti")
 
 
-def approx_distinct_per_slot(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per hour slot (HyperLogLog++, relative error `rsd`)."""
+def approx_distinct_per_slot(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct users per hour slot (HyperLogLog++, relative standard
+    error `rsd`). At 0.02 each slot keeps 4,096 registers (about 3 KB), and an
+    error of 15% is more than seven standard errors; small counts are exact."""
     return (posts.select(time_slot(F.col("created_at")).alias("time"), "user_id")
             .groupBy("time").agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 

@@ -26,8 +26,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     A large store already has far more splits than cores and is left as it is,
     so this never adds a shuffle of big data.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return df
+    if splits < cores:
         return df.repartition(cores, *FRAME_KEY)
     return df
 
