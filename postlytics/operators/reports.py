@@ -104,15 +104,22 @@ def location_share(report: DataFrame, n: int = 20) -> DataFrame:
     return head.select("user_location", "alen", pct.alias("pct"))
 
 
+# Stop lists up to this many words are broadcast to every task.
+MAX_BROADCAST_STOP_WORDS = 1_000_000
+
+
 def word_frequencies(cleaned: DataFrame, stop_words: DataFrame, col: str = "cleaned") -> DataFrame:
     """Occurrences of each lower-cased word, without stop words.
 
     Words are counted first (combined map-side, so Zipf-heavy words cost one row
-    per task) and the stop list is removed from the distinct words afterwards.
+    per task) and the stop list is removed from the distinct words afterwards:
+    broadcast when its counted size allows, else by a shuffled anti join.
     """
     counted = (cleaned.select(F.explode(words(F.col(col))).alias("word"))
                .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
-    stops = stop_words.select(F.lower(F.col("word")).alias("word"))
+    stops = stop_words.select(F.lower(F.col("word")).alias("word")).distinct()
+    if stops.count() <= MAX_BROADCAST_STOP_WORDS:
+        stops = F.broadcast(stops)
     return counted.join(stops, "word", "left_anti")
 
 
