@@ -90,19 +90,17 @@ def test_saving_a_report_twice_fails_unless_a_mode_is_given(spark, small_dir):
 
 
 def test_bucketed_table(spark, small_dir):
-    out = tables.write_posts_bucketed(spark, small_dir)
-    assert out.count() == posts.posts(spark, small_dir).count()
-    table = out.inputFiles()[0].split("/")[-2]
-    db = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("postlytics_")]
-    spec = None
-    for d in db:
-        if spark.catalog.tableExists(f"{d}.{table}"):
-            spec = bucket_spec(spark, f"{d}.{table}")
-    assert spec == {"Num Buckets": "42", "Bucket Columns": "[`user_id`]",
-                    "Sort Columns": "[`created_ts`]"}
+    from postlytics.operators.tables import save_bucketed
+    db = run_database(spark, run_folder(spark, "bucket_test"))
+    src = posts.posts(spark, small_dir)
+    out = save_bucketed(src, f"{db}.b", 42, by="user_id", sort_by="created_ts")
+    assert out.count() == src.count()
+    assert bucket_spec(spark, f"{db}.b") == {
+        "Num Buckets": "42", "Bucket Columns": "[`user_id`]", "Sort Columns": "[`created_ts`]"}
     buckets = collections.Counter(os.path.basename(f).split("_")[-1].split(".")[0]
                                   for f in out.inputFiles())
-    assert max(buckets.values()) <= 2
+    assert max(buckets.values()) == 1
+    assert tables.write_posts_bucketed(spark, small_dir).count() == src.count()
 
 
 def test_day_partitions(spark, small_dir):
