@@ -75,8 +75,8 @@ def quarantine_rejected_frames(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB) for the rules above, written independently of the
-# Spark code: every stored frame once, with its outcome and its flat post.
+# The same rules as DuckDB SQL, written independently of the Spark code to
+# check the jobs: every stored frame once, with its outcome and its flat post.
 FRAMES_SQL = r"""
 WITH frames AS (
   SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts, msg_value FROM post_messages
@@ -127,7 +127,7 @@ SELECT topic, kafka_partition, msg_offset, msg_ts, raw, is_obj, outcome, lang, e
 FROM t
 """
 
-# The posts relation (kept frames) as reference SQL.
+# The posts relation (kept frames) as DuckDB SQL.
 POSTS_SQL = f"SELECT * FROM ({FRAMES_SQL}) AS frames_checked WHERE outcome = 'kept'"
 
 OUTCOME_COUNTS_SQL = f"""

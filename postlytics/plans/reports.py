@@ -122,7 +122,7 @@ def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.top_hashtags(project_entities(spark, data_dir), 20)
 
 
-# Reference SQL (DuckDB) of the reports, over the reference posts relation.
+# The reports as DuckDB SQL over the DuckDB posts relation, to check the jobs.
 _POSTS = f"({posts_sql.POSTS_SQL}) AS posts"
 # Whitespace as in the Spark code, for DuckDB's regular expressions.
 _WS = r"[\s\pZ\x0b\x1c-\x1f\x85]+"

@@ -4,18 +4,23 @@ Spark replays a micro-batch after a failure, so a batch writer must give the
 same result when run twice for one batch id. Two writers here do that without
 any bookkeeping of their own:
 
-- `write_batch` writes a batch's rows to a folder named after the batch id,
-  replacing whatever an interrupted earlier attempt left there. A table over
-  the parent folder (see `create_batch_table`) sees every batch once.
+- `write_batch` writes a batch's rows to a folder named after the batch id.
 - `upsert` merges a batch into a keyed report stored as versioned snapshots:
-  version b is always built from the newest committed version before b, so a
-  replayed batch rebuilds the same version b. The catalog table is then pointed
-  at the new version.
+  version b is built from the newest committed version before b. The catalog
+  table is then pointed at the new version.
+
+Both write each attempt to a hidden `_attempts/` folder and commit it by
+renaming it to its final name, which happens only if no earlier attempt of the
+same batch committed. A replayed batch therefore writes nothing new, a failed
+attempt leaves only a hidden folder that readers skip, and nothing is deleted.
+A table over the parent folder (see `create_batch_table`) sees every batch once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,26 +39,43 @@ def create_batch_table(spark: SparkSession, name: str, root: str, schema: T.Stru
               f"OPTIONS ('recursiveFileLookup' 'true') LOCATION {sql_string(root)}")
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
+def commit_write(writer: DataFrameWriter, spark: SparkSession, final: str) -> bool:
+    """Save through `writer` into a new hidden attempt folder beside `final`, then
+    rename it to `final`. Returns False when `final` was already committed."""
+    if committed(spark, final):
+        return False
+    parent, name = final.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    writer.save(attempt)
+    fs, target = hadoop_fs(spark, final)
+    _, source = hadoop_fs(spark, attempt)
+    return bool(fs.rename(source, target)) or committed(spark, final)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
                 skip_empty: bool = False, **options: str) -> bool:
-    """Write one batch to its own folder; return False if skipped as empty."""
-    if skip_empty and df.isEmpty():
+    """Write one batch to its own folder, once; return False if the batch was
+    already committed or was skipped as empty."""
+    final = batch_folder(root, batch_id)
+    if committed(df.sparkSession, final) or (skip_empty and df.isEmpty()):
         return False
-    df.write.mode("overwrite").format(fmt).options(**options).save(batch_folder(root, batch_id))
-    return True
+    return commit_write(df.write.format(fmt).options(**options), df.sparkSession, final)
 
 
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, path = hadoop_fs(spark, root)
     if not fs.exists(path):
         return []
-    jvm = spark.sparkContext._jvm
     versions = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v-"):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
+            versions.append(int(name[2:]))
     return sorted(versions)
 
 
@@ -88,7 +110,7 @@ def upsert(updates: DataFrame, table: str, root: str, keys: list[str], batch_id:
     else:
         raise ValueError(f"how must be 'add' or 'replace', not {how!r}")
     target = version_folder(root, batch_id)
-    merged.write.mode("overwrite").parquet(target)
+    commit_write(merged.write.format("parquet"), spark, target)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in updates.schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({cols}) USING parquet "
               f"LOCATION {sql_string(target)}")

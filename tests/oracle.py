@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a data folder and compare with Spark results."""
+"""Run DuckDB SQL over a data folder and compare its rows with Spark results."""
 
 from __future__ import annotations
 

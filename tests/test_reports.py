@@ -1,4 +1,4 @@
-"""Reports without reference SQL, against plain Python over the whole tables."""
+"""Reports without DuckDB SQL, against plain Python over the whole tables."""
 
 from __future__ import annotations
 
