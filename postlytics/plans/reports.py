@@ -122,6 +122,33 @@ def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.top_hashtags(project_entities(spark, data_dir), 20)
 
 
+def hashtag_trends_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most used hashtags of each UTC day of post creation."""
+    from postlytics.functions.time import parse_created_at
+    v = validated_frames(spark, data_dir)
+    dated = E.project_entities(v.withColumn("day", F.to_date(parse_created_at(F.col("p.created_at")))),
+                               [*FRAME_KEY, "day"])
+    return E.hashtag_trends(distinct_frames(dated, ["kind", "pos"]), k)
+
+
+def mentions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions each user id receives from other users' kept posts (every
+    mention counts, repeats of a post included)."""
+    edges = distinct_frames(E.mention_edges(validated_frames(spark, data_dir), FRAME_KEY),
+                            ["pos"])
+    return E.mentions_received(edges)
+
+
+def rejects_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected frames per UTC hour of broker time and reason."""
+    rejected = distinct_frames(validated_frames(spark, data_dir)
+                               .where(F.col("outcome") != "kept")
+                               .select(*FRAME_KEY, "msg_ts", "outcome"))
+    return (rejected.groupBy(F.date_format("msg_ts", "yyyyMMdd:HH").alias("hour"),
+                             F.col("outcome").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("frames")))
+
+
 # The reports as DuckDB SQL over the DuckDB posts relation, to check the jobs.
 _POSTS = f"({posts_sql.POSTS_SQL}) AS posts"
 # Whitespace as in the Spark code, for DuckDB's regular expressions.
@@ -197,3 +224,37 @@ SELECT user_location, alen,
        CASE WHEN sum(alen) OVER () <> 0 THEN round(100 * alen / sum(alen) OVER (), 1) END AS pct
 FROM top
 """
+
+HASHTAG_TRENDS_PER_DAY_SQL = f"""
+WITH tags AS (
+  SELECT CAST(created_ts AS DATE) AS day,
+         CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.text')
+              ELSE json_extract_string(e, '$') END AS tag
+  FROM (SELECT created_ts, unnest(json_extract(entities, '$.hashtags[*]')) AS e FROM {_POSTS}) x
+), counted AS (
+  SELECT day, tag, count(*) AS cnt FROM tags
+  WHERE tag IS NOT NULL AND day IS NOT NULL GROUP BY day, tag
+), ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, tag) AS INTEGER) AS rank,
+         tag, cnt
+  FROM counted
+)
+SELECT day, rank, tag, cnt FROM ranked WHERE rank <= 10
+"""
+
+MENTIONS_PER_USER_SQL = f"""
+SELECT dst AS user_id, count(*) AS mentions
+FROM (SELECT user_id AS src,
+             CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.id_str') END AS dst
+      FROM (SELECT user_id, unnest(json_extract(entities, '$.user_mentions[*]')) AS e
+            FROM {_POSTS}) x) m
+WHERE dst IS NOT NULL AND dst <> src
+GROUP BY dst
+"""
+
+REJECTS_PER_HOUR_SQL = f"""
+SELECT strftime(timezone('UTC', msg_ts), '%Y%m%d:%H') AS hour, outcome AS reason,
+       count(*) AS frames
+FROM ({posts_sql.FRAMES_SQL}) f WHERE outcome <> 'kept'
+GROUP BY 1, 2
+"""

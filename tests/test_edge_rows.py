@@ -113,8 +113,8 @@ def test_entities(validated):
             for r in entities.project_entities(validated, FRAME_KEY).collect()}
     assert rows == {(5, "hashtag", 0): "b", (5, "hashtag", 1): "d", (5, "mention", 0): "a",
                     (5, "mention", 1): "zed", (5, "url", 0): "http://c"}
-    edges = {(r.src, r.dst) for r in entities.mention_edges(validated).collect()}
-    assert edges == {("9", "8")}
+    edges = {(r.src, r.pos, r.dst) for r in entities.mention_edges(validated).collect()}
+    assert edges == {("9", 0, "8")}
 
 
 def test_rejected_keep_raw_value(validated):
