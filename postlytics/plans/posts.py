@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators import ingest
+from postlytics.operators.publish import messages, write_messages
 from postlytics.schemas import FRAME_KEY, OUTCOMES, POSTS_COLUMNS
-from postlytics.session import use_utc
+from postlytics.session import run_folder, use_utc
 from postlytics.sources.frames import decode_frames, distinct_frames, read_frames, table_path
 
 
@@ -69,7 +70,6 @@ def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_frames(spark: SparkSession, data_dir: str,
                                path: str | None = None) -> DataFrame:
     """Write every rejected frame with its reason to a quarantine folder and read it back."""
-    from postlytics.session import run_folder
     path = path or f"{run_folder(spark, 'quarantine')}/rejected"
     rejected_frames(spark, data_dir).write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -152,8 +152,6 @@ FROM ({FRAMES_SQL}) f WHERE outcome <> 'kept'
 def publish_posts_as_messages(spark: SparkSession, data_dir: str,
                               path: str | None = None) -> DataFrame:
     """Publish every kept post as a keyed JSON message to a message folder, read back."""
-    from postlytics.operators.publish import messages, write_messages
-    from postlytics.session import run_folder
     path = path or f"{run_folder(spark, 'published')}/messages"
     keyed = distinct_frames(messages(validated_frames(spark, data_dir), FRAME_KEY))
     write_messages(keyed.select("msg_key", "msg_value"), path)
