@@ -81,9 +81,16 @@ def top_user_with_name(posts: DataFrame) -> DataFrame:
 
 
 def count_in_time_range(posts: DataFrame, start: str, end: str) -> DataFrame:
-    """Posts whose created_ts lies between two source-format instants, both included."""
+    """Posts whose created_ts lies between two source-format instants, both included.
+
+    On a stored posts table the bounds reach the Parquet scan; on the table
+    partitioned by `created_date` they also select the day partitions to read.
+    """
     lo, hi = parse_created_at(F.lit(start)), parse_created_at(F.lit(end))
-    return posts.where(F.col("created_ts").between(lo, hi)).agg(F.count(F.lit(1)).alias("cnt"))
+    in_range = F.col("created_ts").between(lo, hi)
+    if "created_date" in posts.columns:
+        in_range = in_range & F.col("created_date").between(F.to_date(lo), F.to_date(hi))
+    return posts.where(in_range).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def describe_stats(df: DataFrame, col: str) -> DataFrame:

@@ -52,3 +52,16 @@ def test_report_shuffles_only_needed_columns(spark, mid_dir):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     first_agg = [line for line in plan.splitlines() if "Aggregate" in line and "first" in line]
     assert first_agg and all("text" not in line for line in first_agg)
+
+
+def test_time_range_prunes_day_partitions(spark, small_dir):
+    from postlytics.plans import tables
+    by_day = tables.write_posts_by_day(spark, small_dir)
+    df = reports.count_in_time_range(by_day, "Tue Feb 10 02:36:10 +0000 2026",
+                                     "Tue Feb 10 20:47:28 +0000 2026")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(created_date" in plan
+    expected = reports.count_in_time_range(P.posts(spark, small_dir),
+                                           "Tue Feb 10 02:36:10 +0000 2026",
+                                           "Tue Feb 10 20:47:28 +0000 2026")
+    assert df.first().cnt == expected.first().cnt
