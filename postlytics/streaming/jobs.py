@@ -201,35 +201,48 @@ def _first_frames(window_us: int):
     import numpy as np
     import pandas as pd
 
+    columns = FIRST_SEEN_SCHEMA.fieldNames()[:-1]
+
     def emit(key, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("msg_ts", kind="stable")
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         ts = pdf["msg_ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-        prev = np.empty_like(ts)
-        prev[1:] = ts[:-1]
+        if len(ts) > 1:
+            order = np.argsort(ts, kind="stable")
+            pdf, ts = pdf.iloc[order], ts[order]
         if state.exists:
-            prev[0] = state.get[0]
-            has_prev = np.ones(len(ts), dtype=bool)
+            prev = np.concatenate(([state.get[0]], ts[:-1]))
+            keep = ts - prev > window_us
         else:
-            has_prev = np.arange(len(ts)) > 0
-        keep = ~(has_prev & (ts - prev <= window_us))
+            keep = np.ones(len(ts), dtype=bool)
+            keep[1:] = ts[1:] - ts[:-1] > window_us
         state.update((int(ts[-1]),))
         state.setTimeoutTimestamp(int(ts[-1] // 1000 + window_us // 1000))
-        out = pdf[keep]
+        out = pdf[columns] if keep.all() else pdf.loc[pdf.index[keep], columns]
         if len(out):
-            yield out.assign(first_seen=out["msg_ts"])[FIRST_SEEN_SCHEMA.fieldNames()]
+            yield out.assign(first_seen=pdf["msg_ts"] if keep.all() else pdf["msg_ts"][keep])
 
     return emit
 
 
 def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7 days",
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, method: str = "exact") -> StreamingQuery:
     """Keep the first frame of each post id: a kept frame is dropped when another
     kept frame of the same id_str has a smaller broker time at most `window`
-    earlier (of frames with equal id and time exactly one stays). State per id
-    is the last broker time, dropped once the watermark passes it by `window`."""
+    earlier (of frames with equal id and time exactly one stays).
+
+    method='exact' applies that rule with per-id state (the latest broker time,
+    dropped once the watermark passes it by `window`) in a pandas function per
+    post id and micro-batch; Python runs once per post id, which costs about a
+    millisecond per id on one core. method='first_arrival' uses Spark's
+    `dropDuplicatesWithinWatermark` instead, entirely in the JVM: it keeps the
+    first frame to arrive and forgets an id `window` after that frame, so within
+    one micro-batch arrival order decides and a chain of repeats longer than
+    `window` yields a second survivor.
+    """
     days = int(window.split()[0]) if window.endswith("days") else None
     if days is None:
         raise ValueError("window must be given in days, e.g. '7 days'")
@@ -237,9 +250,15 @@ def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7
     msgs = frames.select(*FRAME_KEY, "msg_ts",
                          F.col("msg_value").cast("string").alias("raw_value"))
     kept = ingest.flatten_posts(ingest.validate(msgs), FRAME_KEY, ["msg_ts"])
-    survivors = (kept.withWatermark("msg_ts", window).groupBy("id_str")
-                 .applyInPandasWithState(_first_frames(window_us), FIRST_SEEN_SCHEMA,
-                                         _STATE_SCHEMA, "append",
-                                         GroupStateTimeout.EventTimeTimeout))
+    if method == "exact":
+        survivors = (kept.withWatermark("msg_ts", window).groupBy("id_str")
+                     .applyInPandasWithState(_first_frames(window_us), FIRST_SEEN_SCHEMA,
+                                             _STATE_SCHEMA, "append",
+                                             GroupStateTimeout.EventTimeTimeout))
+    elif method == "first_arrival":
+        survivors = (kept.withWatermark("msg_ts", window).dropDuplicatesWithinWatermark(["id_str"])
+                     .select(*POSTS_COLUMNS, F.col("msg_ts").alias("first_seen")))
+    else:
+        raise ValueError(f"method must be 'exact' or 'first_arrival', not {method!r}")
     return _start(survivors.writeStream.format("parquet").option("path", path)
                   .outputMode("append"), checkpoint, trigger)
