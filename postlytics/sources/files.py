@@ -21,9 +21,11 @@ def scan_by_format(spark: SparkSession, fmt: str, path: str | None = None,
     return reader.load(path) if path is not None else reader.load()
 
 
-def scan_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """JSON-lines files with a nested schema inferred from the data."""
-    return spark.read.option("samplingRatio", str(sampling_ratio)).json(path)
+def scan_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0,
+                       **options: str) -> DataFrame:
+    """JSON-lines files with a nested schema inferred from the data. Lines that
+    are not JSON objects land in `_corrupt_record`; blank lines are skipped."""
+    return spark.read.option("samplingRatio", str(sampling_ratio)).options(**options).json(path)
 
 
 def scan_json_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -15,7 +15,8 @@ from postlytics.operators.sinks import delimited_lines, read_lines, write_lines
 from postlytics.operators.tables import bucket_spec, save_table
 from postlytics.plans import files, posts, tables
 from postlytics.session import run_database, run_folder
-from postlytics.sources.staged import parse_current
+from postlytics.sources.staged import parse_current, parse_legacy
+from postlytics.schemas import POSTS_COLUMNS
 
 import brute
 
@@ -163,3 +164,54 @@ def test_legacy_layouts(spark, odd_dir):
         key = (r.layout, None if f[0] in ("null", r"\N") else f[0])
         assert by_id[key] > 0
     assert all(r.favorite_count is None for r in got if r.layout == "epoch6")
+
+
+def _strip(line):
+    line = line[1:] if line.startswith("\ufeff") else line
+    return line.strip(" \t\r")
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_dump_conversion_matches_plain_python(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    dumps = pd.read_parquet(f"{data_dir}/dump_lines.parquet")
+    expected = {}
+    for r in dumps.itertuples():
+        obj = brute.load(_strip(r.line))
+        if obj is None:
+            continue
+        user = obj.get("user") if isinstance(obj.get("user"), dict) else {}
+        expected[r.line_id] = tuple(
+            [brute.as_text(obj.get(f)) for f in ["id_str", "created_at", "text", "favorite_count", "lang"]]
+            + [brute.as_text(user.get(f)) for f in ["id", "name", "location"]])
+    got = {r.line_id: (r.id_str, r.created_at, r.text, r.favorite_count, r.lang, r.user_id,
+                       r.user_name, r.user_location)
+           for r in files.convert_json_dump_to_parquet(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_posts_per_hour_over_all_sources(spark, odd_dir):
+    slots = collections.Counter()
+    for p in brute.posts(pd.read_parquet(f"{odd_dir}/post_messages.parquet")).values():
+        slots[p[1][:11] if p[1] else None] += 1
+    for r in pd.read_parquet(f"{odd_dir}/dump_lines.parquet").itertuples():
+        line = _strip(r.line)
+        obj = brute.load(line) if line else None
+        if line and brute.outcome(obj) == "kept":
+            created = brute.flat_post(obj)[1]
+            slots[created[:11] if created else None] += 1
+    staged = spark.read.parquet(f"{odd_dir}/staged_lines.parquet")
+    for r in parse_current(staged.where(F.col("layout") == "current")).collect():
+        slots[r.created_at[:11] if r.created_at else None] += 1
+    for r in parse_legacy(staged).collect():
+        slots[r.created_at[:11] if r.created_at else None] += 1
+    got = {r.time: r["count"] for r in files.posts_per_hour_all_sources(spark, odd_dir).collect()}
+    assert got == dict(slots)
+
+
+def test_saved_posts_table_equals_posts(spark, odd_dir):
+    cols = POSTS_COLUMNS
+    saved = tables.read_posts_table(spark, odd_dir)
+    assert saved.columns == cols
+    assert collections.Counter(map(tuple, saved.collect())) == collections.Counter(
+        map(tuple, posts.posts(spark, odd_dir).collect()))
