@@ -21,7 +21,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     combines the sums map-side, so a much-mentioned node costs one row per
     task); it is one Spark job, which also returns the change and the dangling
     mass for the next round. Every `checkpoint_every` iterations the ranks are
-    checkpointed to the session's checkpoint folder to cut the lineage.
+    checkpointed to the session's checkpoint folder to cut the lineage, so the
+    session needs one (`spark.checkpoint.dir`, see `postlytics.session`).
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
