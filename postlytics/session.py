@@ -9,7 +9,6 @@ local mode (tests, a laptop) does it create a private temporary folder itself.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -69,12 +68,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared folder for one run of one job."""
+    """A new, unique folder name below the shared folder for one run of one job.
+
+    Nothing is created here: Spark's writers, the catalog and the streaming
+    checkpoints create what they write into, on whatever file system the
+    shared folder lives.
+    """
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", name)
-    path = f"{shared_folder(spark)}/postlytics/{safe}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    return f"{shared_folder(spark)}/postlytics/{safe}-{uuid.uuid4().hex[:12]}"
 
 
 def run_database(spark: SparkSession, folder: str, prefix: str = "postlytics") -> str:
