@@ -45,6 +45,7 @@ def with_parsed(df: DataFrame, value: str = "raw_value", out: str = "p") -> Data
 
 
 def is_json_object(p: Column) -> Column:
+    """True when the message value parsed as a JSON object."""
     return p.isNotNull() & p[CORRUPT].isNull()
 
 

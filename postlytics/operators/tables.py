@@ -20,10 +20,12 @@ def _ddl_columns(schema: T.StructType) -> str:
 
 
 def quote_name(name: str) -> str:
+    """A possibly qualified name with each part in backquotes."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def sql_string(text: str) -> str:
+    """A SQL string literal of `text`."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -61,6 +63,7 @@ def append_to_table(df: DataFrame, name: str) -> None:
 
 
 def create_posts_table(spark: SparkSession, name: str, schema: T.StructType = FLAT_SCHEMA) -> None:
+    """Create the flat posts table (seven fields plus created_ts) if it is missing."""
     create_table(spark, name, schema)
 
 
@@ -133,6 +136,7 @@ def sql_on_file(spark: SparkSession, fmt: str, path: str) -> DataFrame:
 
 
 def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of `path` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()

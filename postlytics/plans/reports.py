@@ -28,6 +28,7 @@ def _report_db(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def count_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of posts (kept frames; copies of a frame count once)."""
     return R.count_rows(posts(spark, data_dir), "posts")
 
 
@@ -66,14 +67,17 @@ def report_posts_per_user(spark: SparkSession, data_dir: str,
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 users with most posts, ranked."""
     return R.top_users(posts(spark, data_dir), 20)
 
 
 def top_user_with_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most active user with a display name and post count."""
     return R.top_user_with_name(posts(spark, data_dir))
 
 
 def avg_words_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean whitespace-token count of post texts per exact location."""
     return R.avg_words_by_location(posts(spark, data_dir))
 
 
@@ -86,40 +90,49 @@ def export_count_in_time_range(spark: SparkSession, data_dir: str, start: str =
 
 
 def length_report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of the per-location mean lengths."""
     return R.describe_stats(R.avg_length_by_location(posts(spark, data_dir)), "alen")
 
 
 def location_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 locations with the longest mean text and their percentage shares."""
     return R.location_share(R.avg_length_by_location(posts(spark, data_dir)), 20)
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's text without links, mentions, hashtags and RT."""
     return posts(spark, data_dir).select(*FRAME_KEY, clean_text(F.col("text")).alias("cleaned"))
 
 
 def word_cloud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each lower-cased word of the cleaned texts, without stop words."""
     stop_words = spark.read.parquet(table_path(data_dir, "stop_words"))
     return R.word_frequencies(clean_post_text(spark, data_dir), stop_words)
 
 
 def approx_distinct_users_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct posting users per hour slot."""
     return R.approx_distinct_per_slot(posts(spark, data_dir))
 
 
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of text length."""
     return R.approx_length_quantiles(posts(spark, data_dir))
 
 
 def repeated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post ids delivered in two or more frames, with counts and arrival times."""
     return R.repeated_posts(posts_with_ts(spark, data_dir))
 
 
 def project_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags, mentions and links of kept frames, one row per entity."""
     return distinct_frames(E.project_entities(validated_frames(spark, data_dir), FRAME_KEY),
                            ["kind", "pos"])
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most used hashtags, ranked."""
     return E.top_hashtags(project_entities(spark, data_dir), 20)
 
 

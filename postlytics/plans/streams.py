@@ -42,6 +42,7 @@ def ingest_stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_flush_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream kept posts into a table, skipping batches without any."""
     folder, frames = _setup(spark, data_dir, "flush_nonempty")
     table = f"{run_database(spark, folder)}.posts"
     _run(jobs.flush_nonempty(frames, table, f"{folder}/posts", f"{folder}/checkpoint",
@@ -50,6 +51,7 @@ def stream_flush_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_to_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream kept posts into per-batch delimited staging files."""
     folder, frames = _setup(spark, data_dir, "stream_staging")
     path = f"{folder}/staging"
     _run(jobs.stream_to_staging(frames, path, f"{folder}/checkpoint", ONCE))
@@ -57,6 +59,7 @@ def stream_to_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every frame once, unparsed, into a JSON archive."""
     folder, frames = _setup(spark, data_dir, "archive_raw")
     path = f"{folder}/archive"
     _run(jobs.archive_raw(frames, path, f"{folder}/checkpoint", "json", ONCE))
@@ -66,6 +69,7 @@ def stream_archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and non-empty input partitions of each micro-batch."""
     folder, frames = _setup(spark, data_dir, "batch_metrics")
     root = f"{folder}/metrics"
     _run(jobs.batch_metrics(frames, root, f"{folder}/checkpoint", ONCE))
@@ -73,6 +77,7 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the first frame of each post id within 7 days."""
     folder, frames = _setup(spark, data_dir, "dedupe_posts")
     path = f"{folder}/first_frames"
     _run(jobs.dedupe_posts(frames, path, f"{folder}/checkpoint", "7 days", ONCE))
@@ -80,6 +85,7 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_update_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the posts-per-user report current by per-batch upserts."""
     folder, frames = _setup(spark, data_dir, "user_counts")
     table = f"{run_database(spark, folder)}.posts_per_user"
     _run(jobs.update_counts(frames, table, f"{folder}/report", f"{folder}/checkpoint",
@@ -88,6 +94,7 @@ def stream_update_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_update_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the posts-per-hour report current by per-batch upserts."""
     folder, frames = _setup(spark, data_dir, "hourly_counts")
     table = f"{run_database(spark, folder)}.posts_per_hour"
     _run(jobs.update_counts(frames, table, f"{folder}/report", f"{folder}/checkpoint",

@@ -28,6 +28,7 @@ from postlytics.operators.tables import hadoop_fs, sql_string, quote_name
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's rows below `root`."""
     return f"{root.rstrip('/')}/batch-{batch_id:012d}"
 
 
@@ -40,6 +41,7 @@ def create_batch_table(spark: SparkSession, name: str, root: str, schema: T.Stru
 
 
 def committed(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists, i.e. a write to it was committed."""
     fs, jpath = hadoop_fs(spark, path)
     return fs.exists(jpath)
 
@@ -80,6 +82,7 @@ def _committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def version_folder(root: str, version: int) -> str:
+    """Folder of one report version below `root`."""
     return f"{root.rstrip('/')}/v-{version:012d}"
 
 
