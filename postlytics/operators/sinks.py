@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import sanitize_text
+from postlytics.operators.tables import hadoop_fs
 from postlytics.schemas import FLAT_FIELDS
 
 NULL_FIELD = r"\N"
@@ -39,13 +40,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             .text(path).withColumnRenamed("value", "line"))
 
 
-def compact_text_files(spark: SparkSession, src: str, dst: str, files: int) -> DataFrame:
+def compact_text_files(spark: SparkSession, src: str, dst: str, files: int | None = None,
+                       target_file_bytes: int = 512 << 20) -> DataFrame:
     """Rewrite the lines of the text files in `src` as exactly `files` files in
     the new folder `dst`; `src` is left as it is. Line order is not kept.
 
-    `repartition(files)` gives a round-robin shuffle into exactly that many
-    tasks, so sizes are even whatever the input file sizes were.
+    Without `files`, the count follows the size of `src`: one file per
+    `target_file_bytes`, so each writing task gets a bounded share however large
+    the folder is. `repartition(files)` gives a round-robin shuffle into exactly
+    that many tasks, so sizes are even whatever the input file sizes were.
     """
+    if files is None:
+        fs, path = hadoop_fs(spark, src)
+        size = fs.getContentSummary(path).getLength()
+        files = max(1, -(-size // target_file_bytes))
     lines = read_lines(spark, src)
     lines.repartition(files).write.mode("errorifexists").option("lineSep", "\n").text(dst)
     return read_lines(spark, dst)

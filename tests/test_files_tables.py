@@ -66,6 +66,11 @@ def test_compaction_writes_exactly_four_files(spark, mid_dir, scratch_dir):
     assert collections.Counter(r.line for r in out.collect()) == collections.Counter(
         r.line for r in staged.collect())
     assert glob.glob(f"{src}/part-*")
+    from postlytics.operators.sinks import compact_text_files
+    sized = compact_text_files(spark, src, f"{scratch_dir}/sized", target_file_bytes=20_000)
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{src}/part-*"))
+    assert len(glob.glob(f"{scratch_dir}/sized/part-*")) == -(-size // 20_000)
+    assert sized.count() == staged.count()
 
 
 def test_external_table_keeps_files_on_drop(spark, mid_dir, scratch_dir):
