@@ -65,6 +65,16 @@ def test_search_matches_plain_python(spark, request, which):
     assert got == _brute_search(rows, searches)
 
 
+def test_search_in_chunks_matches_plain_python(spark, odd_dir, monkeypatch):
+    from postlytics.operators import search
+    monkeypatch.setattr(search, "MAX_BROADCAST_SEARCHES", 3)
+    rows, _ = _posts_with_lang(odd_dir)
+    searches = pd.read_parquet(f"{odd_dir}/saved_searches.parquet")
+    got = {(r.search_id, r.rank, r.id_str)
+           for r in analytics.search_saved_queries(spark, odd_dir).collect()}
+    assert got == _brute_search(rows, searches)
+
+
 def _numpy_pagerank(edges, d=0.85):
     nodes = sorted({n for e in edges for n in e})
     idx = {n: i for i, n in enumerate(nodes)}
