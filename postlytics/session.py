@@ -81,5 +81,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def run_database(spark: SparkSession, folder: str, prefix: str = "postlytics") -> str:
     """Create an empty catalog database stored under `folder` and return its name."""
     name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}/{name}.db'")
+    location = f"{folder}/{name}.db".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
