@@ -65,3 +65,13 @@ def test_time_range_prunes_day_partitions(spark, small_dir):
                                            "Tue Feb 10 02:36:10 +0000 2026",
                                            "Tue Feb 10 20:47:28 +0000 2026")
     assert df.first().cnt == expected.first().cnt
+
+
+def test_large_frame_stores_are_not_reshuffled(spark, mid_dir, tmp_path):
+    from postlytics.sources.frames import read_frames
+    path = str(tmp_path / "frames")
+    cores = spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{mid_dir}/post_messages.parquet").repartition(cores * 2).write.parquet(path)
+    assert "Exchange" not in _plan(read_frames(spark, path))
+    single = read_frames(spark, f"{mid_dir}/post_messages.parquet")
+    assert "Exchange hashpartitioning(topic" in _plan(single)
