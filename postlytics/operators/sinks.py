@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import sanitize_text
-from postlytics.operators.tables import hadoop_fs
+from postlytics.fs import hadoop_fs
 from postlytics.schemas import FLAT_FIELDS
 
 NULL_FIELD = r"\N"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlytics.fs import move_data_files
 from postlytics.schemas import FLAT_SCHEMA
 
 
@@ -135,37 +136,6 @@ def sql_on_file(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {fmt}.`{path}`")
 
 
-def hadoop_fs(spark: SparkSession, path: str):
-    """The Hadoop file system of `path` and the path as a Hadoop Path."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jpath.getFileSystem(conf), jpath
-
-
-def move_data_files(spark: SparkSession, src: str, archive: str) -> int:
-    """Move the data files of folder `src` (recursively) into folder `archive`,
-    keeping their relative paths; return how many were moved. Files are renamed,
-    never copied or deleted, so the move is cheap on one file system."""
-    fs, root = hadoop_fs(spark, src)
-    _, dst_root = hadoop_fs(spark, archive)
-    jvm = spark.sparkContext._jvm
-    files = fs.listFiles(root, True)
-    moved = 0
-    root_uri = fs.makeQualified(root).toUri().getPath().rstrip("/")
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath()
-        rel = path.toUri().getPath()[len(root_uri):].lstrip("/")
-        if rel.split("/")[-1].startswith(("_", ".")):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(dst_root, rel)
-        fs.mkdirs(target.getParent())
-        if fs.rename(path, target):
-            moved += 1
-    return moved
-
-
 def load_lines_into(spark: SparkSession, table: str, rows: DataFrame, src: str,
                     mode: str = "copy", archive: str | None = None) -> int:
     """Append parsed rows read from the files in `src` to `table`.

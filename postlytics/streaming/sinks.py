@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlytics.operators.tables import hadoop_fs, sql_string, quote_name
+from postlytics.fs import hadoop_fs
+from postlytics.operators.tables import quote_name, sql_string
 
 
 def batch_folder(root: str, batch_id: int) -> str:
