@@ -40,8 +40,7 @@ def with_parsed(df: DataFrame, value: str = "raw_value", out: str = "p") -> Data
     The parse sits in a generator so that filters on its fields are not pushed
     below it, which would make Spark evaluate `from_json` once per use.
     """
-    rest = [c for c in df.columns]
-    return df.select(*rest, F.explode(F.array(parse_value(F.col(value)))).alias(out))
+    return df.select(*df.columns, F.explode(F.array(parse_value(F.col(value)))).alias(out))
 
 
 def is_json_object(p: Column) -> Column:
