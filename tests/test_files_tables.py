@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import glob
 import os
 
@@ -158,17 +159,27 @@ def test_backfill_matches_plain_python(spark, request, which):
 
 
 def test_legacy_layouts(spark, odd_dir):
-    got = files.load_legacy_staged_files(spark, odd_dir).collect()
+    got = collections.Counter(
+        tuple(r[c] for c in ["id_str", "created_at", "favorite_count", "user_id", "user_name",
+                             "user_location", "text", "layout"])
+        + (r.created_ts.replace(tzinfo=None) if r.created_ts else None,)
+        for r in files.load_legacy_staged_files(spark, odd_dir).collect())
     staged = pd.read_parquet(f"{odd_dir}/staged_lines.parquet")
-    legacy = staged[staged.layout.isin(["epoch7", "epoch6"])]
-    legacy = legacy[~legacy.line.str.fullmatch(r"\s*") & (legacy.line != "null")]
-    assert len(got) == len(legacy)
-    by_id = collections.Counter((r.layout, r.id_str) for r in got)
-    for r in legacy.itertuples():
-        f = r.line.split(";")
-        key = (r.layout, None if f[0] in ("null", r"\N") else f[0])
-        assert by_id[key] > 0
-    assert all(r.favorite_count is None for r in got if r.layout == "epoch6")
+    expected = collections.Counter()
+    for r in staged.itertuples():
+        if r.layout not in ("epoch7", "epoch6") or not r.line.strip() or r.line == "null":
+            continue
+        f = [None if x in ("null", r"\N") else x for x in r.line.split(";")]
+        names = (["id_str", "time", "fav", "user_id", "user_name", "user_location", "text"]
+                 if r.layout == "epoch7" else
+                 ["id_str", "time", "user_id", "user_name", "user_location", "text"])
+        v = {n: (f[i] if i < len(f) else None) for i, n in enumerate(names)}
+        millis = brute.strict_int(v["time"], 64)
+        ts = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis)) if millis is not None else None
+        expected[(v["id_str"], ts.strftime("%Y%m%d:%H:%M:%S") if ts else None,
+                  brute.strict_int(v.get("fav"), 32), v["user_id"], v["user_name"],
+                  v["user_location"], v["text"], r.layout, ts)] += 1
+    assert got == expected
 
 
 def _strip(line):
