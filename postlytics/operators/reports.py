@@ -33,6 +33,20 @@ def avg_length_by_location(posts: DataFrame) -> DataFrame:
             .agg(F.avg(text_length(F.col("text")).cast("double")).alias("alen")))
 
 
+def normalised_location(col: Column) -> Column:
+    """A location folded for grouping: lower case, runs of blanks (space, tab,
+    line breaks, form feed) made one space, and no blanks at either end. NULL
+    stays NULL and '' stays ''."""
+    return F.lower(F.trim(F.regexp_replace(col, "[ \t\n\r\f]+", " ")))
+
+
+def avg_length_by_normalised_location(posts: DataFrame) -> DataFrame:
+    """Mean text length and number of posts per normalised location."""
+    return (posts.groupBy(normalised_location(F.col("user_location")).alias("user_location"))
+            .agg(F.avg(text_length(F.col("text")).cast("double")).alias("alen"),
+                 F.count(F.lit(1)).alias("posts")))
+
+
 def avg_words_by_location(posts: DataFrame) -> DataFrame:
     """Mean whitespace-token count per exact location string."""
     return (posts.groupBy("user_location")

@@ -76,6 +76,11 @@ def top_user_with_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_user_with_name(posts(spark, data_dir))
 
 
+def avg_length_by_normalised_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean text length per location after folding case and blanks, with post counts."""
+    return R.avg_length_by_normalised_location(posts(spark, data_dir))
+
+
 def avg_words_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean whitespace-token count of post texts per exact location."""
     return R.avg_words_by_location(posts(spark, data_dir))
@@ -271,3 +276,9 @@ SELECT strftime(timezone('UTC', msg_ts), '%Y%m%d:%H') AS hour, outcome AS reason
 FROM ({posts_sql.FRAMES_SQL}) f WHERE outcome <> 'kept'
 GROUP BY 1, 2
 """
+
+AVG_LENGTH_BY_NORMALISED_LOCATION_SQL = f"""
+SELECT lower(trim(regexp_replace(user_location, '[ \\t\\n\\r\\f]+', ' ', 'g'))) AS user_location,
+       avg(length(text)) AS alen, count(*) AS posts
+FROM {_POSTS} GROUP BY 1
+"""

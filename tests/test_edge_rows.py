@@ -122,3 +122,11 @@ def test_rejected_keep_raw_value(validated):
            for r in ingest.rejected(validated, FRAME_KEY).collect()}
     assert rej[7] == ("malformed", "not json")
     assert rej[17] == ("malformed", "") and rej[18] == ("malformed", None)
+
+
+def test_normalised_locations(spark):
+    # Made-up location strings.
+    df = spark.createDataFrame([("  Port   Halden\t",), ("port halden",), ("",), (None,), ("Ōsaka\nBay",)],
+                               "loc string")
+    got = [r.n for r in df.select(reports.normalised_location(F.col("loc")).alias("n")).collect()]
+    assert got == ["port halden", "port halden", "", None, "ōsaka bay"]
