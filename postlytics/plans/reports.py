@@ -282,3 +282,30 @@ SELECT lower(trim(regexp_replace(user_location, '[ \\t\\n\\r\\f]+', ' ', 'g')))
        avg(length(text)) AS alen, count(*) AS posts
 FROM {_POSTS} GROUP BY 1
 """
+
+PROJECT_ENTITIES_SQL = f"""
+WITH arrays AS (
+  SELECT topic, kafka_partition, msg_offset, id_str, 'hashtag' AS kind,
+         json_extract(entities, '$.hashtags') AS arr FROM {_POSTS}
+  UNION ALL
+  SELECT topic, kafka_partition, msg_offset, id_str, 'mention',
+         json_extract(entities, '$.user_mentions') FROM {_POSTS}
+  UNION ALL
+  SELECT topic, kafka_partition, msg_offset, id_str, 'url',
+         json_extract(entities, '$.urls') FROM {_POSTS}
+), positions AS (
+  SELECT *, unnest(range(CASE WHEN json_type(arr) = 'ARRAY'
+                               THEN CAST(json_array_length(arr) AS BIGINT) ELSE 0 END))
+            AS pos
+  FROM arrays
+), elements AS (
+  SELECT *, json_extract(arr, '$[' || pos || ']') AS e FROM positions
+)
+SELECT topic, kafka_partition, msg_offset, id_str, kind, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e,
+                CASE kind WHEN 'hashtag' THEN '$.text' WHEN 'mention' THEN '$.screen_name'
+                          ELSE '$.url' END)
+            WHEN kind = 'url' THEN NULL
+            ELSE json_extract_string(e, '$') END AS value
+FROM elements
+"""
