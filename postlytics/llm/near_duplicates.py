@@ -3,15 +3,17 @@
 Every document is a set of word shingles. Each register of its sketch keeps the
 smallest hash of one slice of the hash space, compressed to the number of leading
 zeros and a few further bits. Documents that agree on a whole band of registers
-are candidates. Candidates are gathered once per candidate group, ruled out by
-the similarity that their registers show, and confirmed on their full sets.
+are candidates unless their registers rule out the wanted similarity. The full
+sets of each group of candidates are gathered once, and links confirmed on them.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.llm.graph import connected_components, pair_of_parts
@@ -22,7 +24,8 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 # Share of registers that agree by chance for unrelated sets: 0.1699 / 2^bits each.
 CHANCE_AGREEMENT = 0.1699 / (1 << MANTISSA_BITS)
-SHINGLES_PER_TASK = 4_000_000
+SHINGLES_PER_TASK = 1_000_000
+ROWS_PER_TASK = 20_000
 
 _PRIME = np.uint64(0x100000001B3)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -123,37 +126,84 @@ def likely_similar(sketch: np.ndarray, others: np.ndarray, threshold: float) ->
     return estimate >= threshold - 5 * np.sqrt(threshold * (1 - threshold) / np.maximum(used, 1))
 
 
-def _links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Confirmed links that join all sets linked directly or through others.
+def _merge(keys: np.ndarray, rows: np.ndarray, sketches: np.ndarray, sizes: np.ndarray,
+           sides: np.ndarray, threshold: float, confirm=None) -> list[tuple[int, int]]:
+    """Links that join all similar rows, directly or through others.
 
-    With two sides, only sets of different sides are compared.
+    `rows` are compared where their `keys` are equal and if no earlier link joins
+    them. A link needs similar registers and, if given, `confirm(i, j)`. With two
+    sides, only rows of different sides are compared.
     """
-    sketches = np.array([registers(s) for s in sets])
-    sizes = np.array([len(s) for s in sets])
-    root = np.arange(len(sets))
-    links = []
+    order = np.argsort(keys, kind="stable")
+    keys, rows = keys[order], rows[order]
+    edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+    root = np.arange(len(sketches))
     two = bool(sides.any())
-    for i in np.argsort(-sizes, kind="stable"):
-        room = (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])) \
-            & (root != root[i])
-        if two:
-            room &= sides != sides[i]
-        else:
-            room[:i] = False
-        others = np.flatnonzero(room)
-        if not len(others):
+    links, refused = [], set()
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        if end - start < 2:
+            continue
+        bucket = rows[start:end]
+        if (root[bucket] == root[bucket[0]]).all():
             continue
-        others = others[likely_similar(sketches[i], sketches[others], percent / 100)]
-        for j in others:
-            if root[j] == root[i]:
+        for place, i in enumerate(bucket):
+            others = bucket[place + 1:]
+            keep = (root[others] != root[i]) & (np.minimum(sizes[others], sizes[i])
+                                               >= threshold * np.maximum(sizes[others], sizes[i]))
+            if two:
+                keep &= sides[others] != sides[i]
+            others = others[keep]
+            if not len(others):
                 continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                links.append((int(i), int(j)))
-                root[root == root[j]] = root[i]
+            for j in others[likely_similar(sketches[i], sketches[others], threshold)]:
+                if root[j] == root[i] or (i, j) in refused:
+                    continue
+                if confirm is None or confirm(i, j):
+                    links.append((int(i), int(j)))
+                    root[root == root[j]] = root[i]
+                else:
+                    refused.add((i, j))
     return links
 
 
+def _links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets that share a band and overlap by `percent` of their union."""
+    sketches = np.array([registers(s) for s in sets])
+    bands = [band_keys(s) for s in sketches]
+    sizes = np.array([len(s) for s in sets])
+
+    def overlap(i: int, j: int) -> bool:
+        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * shared >= percent * (sizes[i] + sizes[j] - shared)
+
+    return _merge(np.concatenate(bands), np.repeat(np.arange(len(sets)), [len(b) for b in bands]),
+                  sketches, sizes, sides, percent / 100 - 1e-9, overlap)
+
+
+def _pairs(frame: pd.DataFrame, links: list[tuple[int, int]]) -> pd.DataFrame:
+    vertex = frame.vertex.to_numpy()
+    return pd.DataFrame([(vertex[i], vertex[j]) for i, j in links], columns=["a", "b"],
+                        dtype="int64")
+
+
+def _in_tasks(rows: DataFrame, group_col: str, weight: Column, limit: int) -> DataFrame:
+    """Deal whole groups into tasks of about `limit` total weight.
+
+    Small groups share a task; a group above the limit is split into parts, each pair
+    of which gets a task. Adds the columns task, i, j and side.
+    """
+    total = stored(rows.groupBy(group_col).agg(F.sum(weight).alias("weight")), "groups")
+    tasks = max(1, math.ceil((total.agg(F.sum("weight")).first()[0] or 0) / limit))
+    parts = total.filter(F.col("weight") > limit) \
+        .select(group_col, F.ceil(F.col("weight") / limit).cast("int").alias("parts"))
+    together = F.pmod(F.xxhash64(group_col), F.lit(tasks)).cast("string")
+    return rows.join(parts, group_col, "left") \
+        .withColumn("task", F.when(F.col("parts").isNull(), together)
+                    .otherwise(F.concat(F.lit("group "), F.col(group_col).cast("string")))) \
+        .withColumn("part", F.explode(pair_of_parts(F.col("vertex"), F.coalesce("parts", F.lit(1))))) \
+        .select("vertex", group_col, "task", "part.*")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by at least `percent` of their union.
@@ -171,44 +221,52 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             found = []
             for text in frame.text:
                 s = shingle_set(text, words)
+                kept = registers(s)
                 found.append((len(s), int(s.sum().astype(np.int64)),
                               int(_mixed(s + _ODD).sum().astype(np.int64)),
-                              band_keys(registers(s))))
-            out = pd.DataFrame(found, columns=["n_shingles", "key", "check", "bands"])
+                              band_keys(kept), kept.tobytes()))
+            out = pd.DataFrame(found, columns=["n_shingles", "key", "check", "bands", "registers"])
             out.insert(0, "id", frame.id.values)
             yield out
 
     sketches = stored(rows.mapInPandas(
-        sketch, "id long, n_shingles long, key long, check long, bands array<long>"), "sketches")
+        sketch, "id long, n_shingles long, key long, check long, bands array<long>, "
+                "registers binary"), "sketches")
     # One representative for each set of shingles. Its vertex number is its smallest id.
     texts = stored(sketches.filter("n_shingles > 0 and id is not null")
                    .groupBy("key", "check", "n_shingles")
-                   .agg(F.min("id").alias("vertex"), F.first("bands").alias("bands")), "texts")
+                   .agg(F.min("id").alias("vertex"), F.first("bands").alias("bands"),
+                        F.first("registers").alias("registers")), "texts")
+
+    # First, representatives that share a band are linked if their registers are similar.
     banded = texts.select("vertex", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("vertex").alias("leader"), F.count("*").alias("n")) \
-        .filter("n > 1").drop("n")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "bands")
+    alike = _in_tasks(banded.join(shared, "band"), "band", F.lit(1), ROWS_PER_TASK) \
+        .join(texts.select("vertex", "n_shingles", "registers"), "vertex")
+
+    def estimate(frame: pd.DataFrame) -> pd.DataFrame:
+        links = _merge(frame.band.to_numpy(), np.arange(len(frame)),
+                       np.frombuffer(b"".join(frame.registers), np.uint16).reshape(-1, REGISTERS),
+                       frame.n_shingles.to_numpy(), frame.side.to_numpy(), percent / 100 - 1e-9)
+        return _pairs(frame, links)
+
     candidates = connected_components(
-        banded.join(leaders, "band").select(F.col("vertex").alias("a"), F.col("leader").alias("b")))
+        alike.groupBy("task", "i", "j").applyInPandas(estimate, "a long, b long"))
+
+    # Then the full sets of each candidate group meet, and links are confirmed on them.
     members = texts.select("vertex", "n_shingles").join(candidates, "vertex")
-    parts = members.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / SHINGLES_PER_TASK).cast("int").alias("parts"))
-    tasks = members.join(parts, "component") \
-        .select("vertex", "component",
-                F.explode(pair_of_parts(F.col("vertex"), F.col("parts"))).alias("part")) \
-        .select("vertex", "component", "part.*")
+    tasks = _in_tasks(members, "component", F.col("n_shingles"), SHINGLES_PER_TASK)
 
     def confirm(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("vertex", ignore_index=True)
-        links = _links([shingle_set(t, words) for t in frame.text], frame.side.to_numpy(), percent)
-        return pd.DataFrame([(frame.vertex[i], frame.vertex[j]) for i, j in links],
-                            columns=["a", "b"], dtype="int64")
+        return _pairs(frame, _links([shingle_set(t, words) for t in frame.text],
+                                    frame.side.to_numpy(), percent))
 
-    links = rows.join(tasks, rows.id == tasks.vertex).groupBy("component", "i", "j") \
+    links = rows.join(tasks, rows.id == tasks.vertex).groupBy("task", "i", "j") \
         .applyInPandas(confirm, "a long, b long")
     components = connected_components(links)
     of_text = texts.join(components, "vertex", "left") \
         .select("key", "check", "n_shingles", F.coalesce("component", "vertex").alias("component"))
-    return sketches.drop("bands").join(of_text, ["key", "check", "n_shingles"], "left") \
+    return sketches.drop("bands", "registers").join(of_text, ["key", "check", "n_shingles"], "left") \
         .select(F.col("id").alias(id_col), "n_shingles",
                 F.coalesce("component", "id").alias("component_id"),
                 F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"))
