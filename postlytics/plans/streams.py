@@ -55,7 +55,8 @@ def stream_to_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, frames = _setup(spark, data_dir, "stream_staging")
     path = f"{folder}/staging"
     _run(jobs.stream_to_staging(frames, path, f"{folder}/checkpoint", ONCE))
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n") \
+        .text(path).withColumnRenamed("value", "line")
 
 
 def stream_archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def stream_archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, frames = _setup(spark, data_dir, "archive_raw")
     path = f"{folder}/archive"
     _run(jobs.archive_raw(frames, path, f"{folder}/checkpoint", "json", ONCE))
-    return spark.read.schema(
+    return spark.read.option("recursiveFileLookup", "true").schema(
         "topic string, kafka_partition int, msg_offset bigint, msg_key string, msg_value string"
     ).json(path)
 
@@ -108,7 +109,8 @@ def live_posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, frames = _setup(spark, data_dir, "live_hourly")
     posts_path = f"{folder}/posts"
     _run(jobs.posts_stream_to_files(frames, posts_path, f"{folder}/checkpoint-posts", ONCE))
-    posts = spark.readStream.schema(POSTS_TS_SCHEMA).parquet(posts_path)
+    posts = spark.readStream.schema(POSTS_TS_SCHEMA) \
+        .option("recursiveFileLookup", "true").parquet(posts_path)
     table = f"{run_database(spark, folder)}.live_posts_per_hour"
     _run(jobs.live_hourly_counts(posts, table, f"{folder}/report",
                                  f"{folder}/checkpoint-counts", "4 days", ONCE))

@@ -3,13 +3,15 @@ folders it writes to, starts one or more queries and returns their handles.
 
 All jobs checkpoint their progress, so stopping a job at any point and starting
 it again with the same checkpoint neither loses nor repeats a frame.
-Redelivered copies of a frame (same topic, partition, offset and broker time)
-are removed by a streaming deduplication whose state is bounded by a watermark
-on the broker time.
+Redelivered copies of a frame (same topic, partition and offset) are removed by
+the keys of stored frames, which stand beside each output. No frame is too late:
+a topic partition may lag behind the others by any time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +24,10 @@ from postlytics.operators.publish import messages
 from postlytics.operators.sinks import delimited_lines
 from postlytics.schemas import FRAME_KEY, POSTS_COLUMNS, POSTS_SCHEMA
 from postlytics.sources.frames import decode_frames
-from postlytics.streaming.sinks import create_batch_table, upsert, write_batch
+from postlytics.streaming.sinks import (
+    batch_name, create_batch_table, remember_frames, unseen_frames, upsert, write_batch)
 
 DEFAULT_TRIGGER = {"processingTime": "15 seconds"}
-# How long a frame's key is remembered to drop its redelivered copies. Copies
-# arrive right after the original; the delay only has to cover input disorder.
-COPY_WINDOW = "1 day"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -35,20 +35,33 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
         **(trigger or DEFAULT_TRIGGER)).start()
 
 
-def distinct_frame_stream(df: DataFrame, delay: str = COPY_WINDOW) -> DataFrame:
-    """Drop redelivered copies of frames from a stream that has FRAME_KEY and msg_ts."""
-    return df.withWatermark("msg_ts", delay).dropDuplicates([*FRAME_KEY, "msg_ts"])
+def _each_new_frame(frames: DataFrame, root: str, checkpoint: str, trigger: dict | None,
+                    write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Call `write` with the frames of each micro-batch that are not yet stored below
+    `root`, and with the batch's name. `frames` has the columns of FRAME_KEY.
+
+    Keys are recorded after the output. If the job stops in between, the replayed
+    batch holds the same frames and finds its output committed.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_frames(batch, root).persist()
+        try:
+            write(new, batch_name(batch.sparkSession, checkpoint, batch_id))
+            remember_frames(new, root)
+        finally:
+            new.unpersist()
 
+    return _start(frames.writeStream.foreachBatch(run), checkpoint, trigger)
 
-def validated_stream(frames: DataFrame, delay: str = COPY_WINDOW) -> DataFrame:
-    """One row per frame: key, msg_ts, outcome, the flat post (for kept frames)
-    and the raw value (for rejected ones)."""
+
+def validated_stream(frames: DataFrame) -> DataFrame:
+    """One row per delivered frame: key, msg_ts, outcome, the flat post (for kept
+    frames) and the raw value (for rejected ones)."""
     msgs = frames.select(*FRAME_KEY, "msg_ts",
                          F.col("msg_value").cast("string").alias("raw_value"))
     v = ingest.validate(msgs)
-    narrow = v.select(*FRAME_KEY, "msg_ts", "outcome", *ingest.flat_fields(F.col("p")),
-                      F.when(F.col("outcome") != "kept", F.col("raw_value")).alias("raw_value"))
-    return distinct_frame_stream(narrow, delay)
+    return v.select(*FRAME_KEY, "msg_ts", "outcome", *ingest.flat_fields(F.col("p")),
+                    F.when(F.col("outcome") != "kept", F.col("raw_value")).alias("raw_value"))
 
 
 def _kept(batch: DataFrame) -> DataFrame:
@@ -67,16 +80,12 @@ def ingest_posts(frames: DataFrame, table: str, table_root: str, quarantine: str
     spark = frames.sparkSession
     create_batch_table(spark, table, table_root, POSTS_SCHEMA)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(_kept(batch), table_root, batch_id)
-            write_batch(_rejected(batch), quarantine, batch_id, skip_empty=True)
-        finally:
-            batch.unpersist()
+    def write(batch: DataFrame, name: str) -> None:
+        write_batch(_kept(batch), table_root, name)
+        write_batch(_rejected(batch), quarantine, name, skip_empty=True)
         batch.sparkSession.catalog.refreshTable(table)
 
-    return _start(validated_stream(frames).writeStream.foreachBatch(write), checkpoint, trigger)
+    return _each_new_frame(validated_stream(frames), table_root, checkpoint, trigger, write)
 
 
 def flush_nonempty(frames: DataFrame, table: str, table_root: str, checkpoint: str,
@@ -86,32 +95,33 @@ def flush_nonempty(frames: DataFrame, table: str, table_root: str, checkpoint: s
     spark = frames.sparkSession
     create_batch_table(spark, table, table_root, POSTS_SCHEMA)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if write_batch(_kept(batch), table_root, batch_id, skip_empty=True):
+    def write(batch: DataFrame, name: str) -> None:
+        if write_batch(_kept(batch), table_root, name, skip_empty=True):
             batch.sparkSession.catalog.refreshTable(table)
 
-    return _start(validated_stream(frames).writeStream.foreachBatch(write), checkpoint,
-                  trigger or {"processingTime": interval})
+    return _each_new_frame(validated_stream(frames), table_root, checkpoint,
+                           trigger or {"processingTime": interval}, write)
 
 
 def stream_to_staging(frames: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Write each micro-batch's kept posts as delimited lines into its own files
-    (Spark's exactly-once file sink); rejected frames write nothing."""
-    kept = validated_stream(frames).where(F.col("outcome") == "kept")
-    lines = delimited_lines(kept)
-    return _start(lines.writeStream.format("text").option("lineSep", "\n")
-                  .option("path", path), checkpoint, trigger)
+    """Write each micro-batch's kept posts as delimited lines into its own folder
+    below `path`; a batch without kept posts writes nothing."""
+    def write(batch: DataFrame, name: str) -> None:
+        write_batch(delimited_lines(batch.where(F.col("outcome") == "kept")), path, name, "text",
+                    skip_empty=True, lineSep="\n")
+
+    return _each_new_frame(validated_stream(frames), path, checkpoint, trigger, write)
 
 
 def archive_raw(frames: DataFrame, path: str, checkpoint: str, fmt: str = "json",
                 trigger: dict | None = None) -> StreamingQuery:
     """Archive every frame once, good or bad, unparsed, with text key and value."""
-    decoded = distinct_frame_stream(decode_frames(frames))
-    records = decoded.select(*FRAME_KEY, "msg_key", "msg_value")
-    if fmt == "text":
-        records = records.select("msg_value")
-    return _start(records.writeStream.format(fmt).option("path", path), checkpoint, trigger)
+    def write(batch: DataFrame, name: str) -> None:
+        columns = ["msg_value"] if fmt == "text" else [*FRAME_KEY, "msg_key", "msg_value"]
+        write_batch(batch.select(*columns), path, name, fmt)
+
+    return _each_new_frame(decode_frames(frames), path, checkpoint, trigger, write)
 
 
 def batch_metrics(frames: DataFrame, root: str, checkpoint: str,
@@ -127,7 +137,7 @@ def batch_metrics(frames: DataFrame, root: str, checkpoint: str,
         row = per_part.agg(F.lit(batch_id).cast("bigint").alias("batch_id"),
                            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("records"),
                            F.count(F.lit(1)).cast("int").alias("partitions"))
-        write_batch(row, root, batch_id)
+        write_batch(row, root, batch_name(batch.sparkSession, checkpoint, batch_id))
 
     return _start(frames.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -138,40 +148,46 @@ def update_counts(frames: DataFrame, table: str, root: str, checkpoint: str, key
     into `table` by upsert. `key` is 'user_id' or 'time' (hour slot)."""
     value = "cnt" if key == "user_id" else "count"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, name: str) -> None:
         posts = batch.where(F.col("outcome") == "kept")
         keyed = posts.select(time_slot(F.col("created_at")).alias("time")) if key == "time" \
             else posts.select(key)
         counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(value))
-        upsert(counts, table, root, [key], batch_id, how="add")
+        upsert(counts, table, root, [key], name, how="add")
 
-    return _start(validated_stream(frames).writeStream.foreachBatch(write), checkpoint, trigger)
+    return _each_new_frame(validated_stream(frames), root, checkpoint, trigger, write)
 
 
 def publish_stream(frames: DataFrame, checkpoint: str, path: str | None = None,
                    topic: str | None = None, bootstrap_servers: str | None = None,
                    trigger: dict | None = None) -> StreamingQuery:
     """Publish each kept post of the stream as a keyed JSON message, to a Kafka
-    topic or to a message folder (exactly-once file sink)."""
-    msgs = ingest.validate(frames.select(
-        *FRAME_KEY, "msg_ts", F.col("msg_value").cast("string").alias("raw_value")))
-    keyed = messages(distinct_frame_stream(msgs.select(*FRAME_KEY, "msg_ts", "p", "outcome")))
-    if topic:
-        writer = (keyed.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-                  .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-                  .option("topic", topic))
-    else:
-        writer = keyed.writeStream.format("parquet").option("path", path)
-    return _start(writer, checkpoint, trigger)
+    topic or to a message folder. Kafka may get a batch twice if the job stops while
+    sending it; the folder never does."""
+    root = path or f"{checkpoint.rstrip('/')}-sent"
+
+    def write(batch: DataFrame, name: str) -> None:
+        keyed = messages(ingest.validate(batch))
+        if topic:
+            keyed.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value")) \
+                .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers) \
+                .option("topic", topic).save()
+        else:
+            write_batch(keyed, path, name)
+
+    rows = frames.select(*FRAME_KEY, "msg_ts", F.col("msg_value").cast("string").alias("raw_value"))
+    return _each_new_frame(rows, root, checkpoint, trigger, write)
 
 
 def posts_stream_to_files(frames: DataFrame, path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Kept posts with their broker time, written by the exactly-once file sink;
-    the folder can feed further streaming queries."""
-    kept = validated_stream(frames).where(F.col("outcome") == "kept")
-    return _start(kept.select(*POSTS_COLUMNS, "msg_ts").writeStream.format("parquet")
-                  .option("path", path), checkpoint, trigger)
+    """Kept posts with their broker time, in one folder per micro-batch below `path`,
+    which can feed further streaming queries (read it with recursiveFileLookup)."""
+    def write(batch: DataFrame, name: str) -> None:
+        write_batch(batch.where(F.col("outcome") == "kept").select(*POSTS_COLUMNS, "msg_ts"),
+                    path, name, skip_empty=True)
+
+    return _each_new_frame(validated_stream(frames), path, checkpoint, trigger, write)
 
 
 def live_hourly_counts(posts: DataFrame, table: str, root: str, checkpoint: str,
@@ -187,7 +203,8 @@ def live_hourly_counts(posts: DataFrame, table: str, root: str, checkpoint: str,
                       F.col("window.end").alias("window_end"), "count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, root, ["window_start"], batch_id, how="replace")
+        upsert(batch, table, root, ["window_start"],
+               batch_name(batch.sparkSession, checkpoint, batch_id), how="replace")
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
@@ -219,8 +236,9 @@ def _first_frames(window_us: int):
         else:
             keep = np.ones(len(ts), dtype=bool)
             keep[1:] = ts[1:] - ts[:-1] > window_us
-        state.update((int(ts[-1]),))
-        state.setTimeoutTimestamp(int(ts[-1] // 1000 + window_us // 1000))
+        newest = max(int(ts[-1]), state.get[0]) if state.exists else int(ts[-1])
+        state.update((newest,))
+        state.setTimeoutTimestamp(newest // 1000 + window_us // 1000)
         out = pdf[columns] if keep.all() else pdf.loc[pdf.index[keep], columns]
         if len(out):
             yield out.assign(first_seen=pdf["msg_ts"] if keep.all() else pdf["msg_ts"][keep])

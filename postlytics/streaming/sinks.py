@@ -1,23 +1,26 @@
 """Restart-safe sinks for `foreachBatch`.
 
 Spark replays a micro-batch after a failure, so a batch writer must give the
-same result when run twice for one batch id. Two writers here do that without
-any bookkeeping of their own:
+same result when run twice. A batch is known by its number and the id of the
+query that Spark keeps in the checkpoint, so a new checkpoint never meets the
+batches of an old one.
 
-- `write_batch` writes a batch's rows to a folder named after the batch id.
-- `upsert` merges a batch into a keyed report stored as versioned snapshots:
-  version b is built from the newest committed version before b. The catalog
-  table is then pointed at the new version.
+- `write_batch` writes a batch's rows to a folder named after the batch.
+- `upsert` merges a batch into a keyed report stored as numbered snapshots. The
+  catalog table is then pointed at the newest.
+- `unseen_frames` and `remember_frames` keep the keys of stored frames beside the
+  output, so a frame delivered again, however late, is not stored again.
 
-Both write each attempt to a hidden `_attempts/` folder and commit it by
+The writers save each attempt to a hidden `_attempts/` folder and commit it by
 renaming it to its final name, which happens only if no earlier attempt of the
-same batch committed. A replayed batch therefore writes nothing new, a failed
-attempt leaves only a hidden folder that readers skip, and nothing is deleted.
-A table over the parent folder (see `create_batch_table`) sees every batch once.
+same batch committed. A failed attempt leaves only a hidden folder that readers
+skip, and nothing is deleted. A table over the parent folder (see
+`create_batch_table`) sees every batch once.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,11 +29,50 @@ from pyspark.sql import types as T
 
 from postlytics.fs import hadoop_fs
 from postlytics.operators.tables import quote_name, sql_string
+from postlytics.schemas import FRAME_KEY
 
 
-def batch_folder(root: str, batch_id: int) -> str:
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Name of a micro-batch that no other query or checkpoint gives."""
+    lines = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").collect()
+    return f"{batch_id:012d}-{json.loads(lines[0].value)['id']}"
+
+
+def batch_folder(root: str, batch: str) -> str:
     """Folder of one micro-batch's rows below `root`."""
-    return f"{root.rstrip('/')}/batch-{batch_id:012d}"
+    return f"{root.rstrip('/')}/batch-{batch}"
+
+
+# Frame keys are stored in folders of so many consecutive offsets of one topic partition.
+OFFSETS_PER_FOLDER = 1_000_000
+
+
+def _with_offset_range(frames: DataFrame) -> DataFrame:
+    return frames.withColumn("offsets", F.concat_ws(
+        "-", F.hex(F.xxhash64("topic")), "kafka_partition",
+        F.floor(F.col("msg_offset") / OFFSETS_PER_FOLDER)))
+
+
+def unseen_frames(batch: DataFrame, root: str) -> DataFrame:
+    """One row per frame of the batch that `remember_frames` has not recorded below `root`.
+
+    Only the recorded keys in the batch's own ranges of offsets are read.
+    """
+    spark = batch.sparkSession
+    distinct = batch.dropDuplicates(FRAME_KEY)
+    ranges = _with_offset_range(batch.select(*FRAME_KEY)).select("offsets").distinct().collect()
+    folders = [f"{root.rstrip('/')}/_frames/offsets={r.offsets}" for r in ranges]
+    stored = [f for f in folders if committed(spark, f)]
+    if not stored:
+        return distinct
+    keys = batch.select(*FRAME_KEY).schema
+    return distinct.join(spark.read.schema(keys).parquet(*stored), FRAME_KEY, "left_anti")
+
+
+def remember_frames(frames: DataFrame, root: str) -> None:
+    """Record the keys of frames whose output is committed. Recording them twice is harmless."""
+    _with_offset_range(frames.select(*FRAME_KEY)).repartition("offsets") \
+        .write.mode("append").partitionBy("offsets").parquet(f"{root.rstrip('/')}/_frames")
 
 
 def create_batch_table(spark: SparkSession, name: str, root: str, schema: T.StructType,
@@ -60,47 +102,45 @@ def commit_write(writer: DataFrameWriter, spark: SparkSession, final: str) -> bo
     return bool(fs.rename(source, target)) or committed(spark, final)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
+def write_batch(df: DataFrame, root: str, batch: str, fmt: str = "parquet",
                 skip_empty: bool = False, **options: str) -> bool:
     """Write one batch to its own folder, once; return False if the batch was
     already committed or was skipped as empty."""
-    final = batch_folder(root, batch_id)
+    final = batch_folder(root, batch)
     if committed(df.sparkSession, final) or (skip_empty and df.isEmpty()):
         return False
     return commit_write(df.write.format(fmt).options(**options), df.sparkSession, final)
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the committed report versions, oldest first."""
     fs, path = hadoop_fs(spark, root)
     if not fs.exists(path):
         return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v-"):
-            versions.append(int(name[2:]))
-    return sorted(versions)
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(n for n in names if n.startswith("v-"))
 
 
-def version_folder(root: str, version: int) -> str:
-    """Folder of one report version below `root`."""
-    return f"{root.rstrip('/')}/v-{version:012d}"
-
-
-def upsert(updates: DataFrame, table: str, root: str, keys: list[str], batch_id: int,
+def upsert(updates: DataFrame, table: str, root: str, keys: list[str], batch: str,
            how: str = "add") -> None:
     """Merge per-key values of one batch into the report `table`.
 
     how='add' adds the batch's values to the stored ones (new keys are
     inserted); how='replace' overwrites the stored values of the batch's keys.
+    A batch that was merged before changes nothing, but it is still computed, as
+    Spark expects a replayed batch of a stateful query to update its state.
     NULL is a key like any other. The merge is a union and one aggregation, so
     its cost grows with the report and the batch, never with their product.
     """
     spark = updates.sparkSession
     values = [c for c in updates.columns if c not in keys]
-    older = [v for v in _committed_versions(spark, root) if v < batch_id]
-    if older:
-        base = spark.read.parquet(version_folder(root, older[-1])).select(*keys, *values)
+    versions = _versions(spark, root)
+    if any(v.endswith(f"-{batch}") for v in versions):
+        updates.write.format("noop").mode("overwrite").save()
+        _point_table_at(updates, table, f"{root.rstrip('/')}/{versions[-1]}")
+        return
+    if versions:
+        base = spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}").select(*keys, *values)
     else:
         base = spark.createDataFrame([], updates.schema)
     if how == "add":
@@ -113,10 +153,16 @@ def upsert(updates: DataFrame, table: str, root: str, keys: list[str], batch_id:
         merged = tagged.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
     else:
         raise ValueError(f"how must be 'add' or 'replace', not {how!r}")
-    target = version_folder(root, batch_id)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 0
+    target = f"{root.rstrip('/')}/v-{number:012d}-{batch}"
     commit_write(merged.write.format("parquet"), spark, target)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in updates.schema.fields)
+    _point_table_at(updates, table, target)
+
+
+def _point_table_at(rows: DataFrame, table: str, path: str) -> None:
+    spark = rows.sparkSession
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({cols}) USING parquet "
-              f"LOCATION {sql_string(target)}")
-    spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION {sql_string(target)}")
+              f"LOCATION {sql_string(path)}")
+    spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION {sql_string(path)}")
     spark.catalog.refreshTable(table)
