@@ -18,27 +18,22 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def move_data_files(spark: SparkSession, src: str, archive: str) -> int:
-    """Move the data files of folder `src` (recursively) into folder `archive`,
-    keeping their relative paths; return how many were moved. Files are renamed,
-    never copied or deleted, so the move is cheap on one file system."""
+def move_data_files(spark: SparkSession, src: str, archive: str, files: list[str]) -> int:
+    """Move `files`, which lie below folder `src`, into folder `archive`, keeping their
+    relative paths; return how many were moved. Files are renamed, never copied or
+    deleted, so the move is cheap on one file system. A failed rename raises an error."""
     fs, root = hadoop_fs(spark, src)
     _, dst_root = hadoop_fs(spark, archive)
     jvm = spark.sparkContext._jvm
-    files = fs.listFiles(root, True)
-    moved = 0
-    root_uri = fs.makeQualified(root).toUri().getPath().rstrip("/")
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath()
-        rel = path.toUri().getPath()[len(root_uri):].lstrip("/")
-        if rel.split("/")[-1].startswith(("_", ".")):
-            continue
+    root_path = fs.makeQualified(root).toUri().getPath().rstrip("/")
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        rel = path.toUri().getPath()[len(root_path):].lstrip("/") or path.getName()
         target = jvm.org.apache.hadoop.fs.Path(dst_root, rel)
         fs.mkdirs(target.getParent())
-        if fs.rename(path, target):
-            moved += 1
-    return moved
+        if not fs.rename(path, target):
+            raise OSError(f"could not move {file} to {target}")
+    return len(files)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -26,7 +26,8 @@ from postlytics.functions.time import format_created_at, parse_created_at
 from postlytics.schemas import (
     CORRUPT, FLAT_FIELDS, POST_VALUE_SCHEMA, POSTS_COLUMNS)
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_value(value: Column) -> Column:

@@ -141,14 +141,16 @@ def load_lines_into(spark: SparkSession, table: str, rows: DataFrame, src: str,
     """Append parsed rows read from the files in `src` to `table`.
 
     mode 'copy' keeps the source files, so loading twice doubles the rows.
-    mode 'move' consumes them: after the append commits, the files are moved out
-    of `src` into `archive`, like LOAD DATA INPATH moves files into a table.
+    mode 'move' consumes them: after the append commits, the files that `rows` reads
+    are moved out of `src` into `archive`, like LOAD DATA INPATH moves files into a
+    table. Files that arrive during the load stay for the next one.
     """
     if mode not in ("copy", "move"):
         raise ValueError(f"mode must be 'copy' or 'move', not {mode!r}")
     if mode == "move" and not archive:
         raise ValueError("mode 'move' needs an archive folder")
+    files = rows.inputFiles() if mode == "move" else []
     append_to_table(rows, table)
     if mode == "move":
-        return move_data_files(spark, src, archive)
+        return move_data_files(spark, src, archive, files)
     return 0

@@ -231,3 +231,17 @@ def test_saved_posts_table_equals_posts(spark, odd_dir):
     assert saved.columns == cols
     assert collections.Counter(map(tuple, saved.collect())) == collections.Counter(
         map(tuple, posts.posts(spark, odd_dir).collect()))
+
+
+def test_move_mode_leaves_files_that_arrive_during_the_load(spark, scratch_dir):
+    # Made-up lines; the second file arrives after the load has listed its source.
+    from postlytics.operators.tables import load_lines_into
+    source, archive = f"{scratch_dir}/source", f"{scratch_dir}/archive"
+    table = f"{run_database(spark, run_folder(spark, 'late'))}.lines"
+    spark.createDataFrame([("a",)], "value string").coalesce(1).write.text(source)
+    rows = spark.read.text(source)
+    spark.createDataFrame([("b",)], "value string").coalesce(1).write.mode("append").text(source)
+    spark.sql(f"CREATE TABLE {table} (value string) USING parquet")
+    assert load_lines_into(spark, table, rows, source, "move", archive) == 1
+    assert [r.value for r in spark.table(table).collect()] == ["a"]
+    assert [r.value for r in spark.read.text(source).collect()] == ["b"]
