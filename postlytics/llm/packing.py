@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -14,62 +16,67 @@ from pyspark.sql import functions as F
 from postlytics.llm.tables import stored
 
 PIECES_PER_TASK = 10_000
-_REMEMBERED_WORDS = 400_000
-_MARK = "\x01"  # stands between words that are encoded together
-_NOT_SPACE = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to tokenizers
+_REMEMBERED_WORDS = 1_000_000
+# White space to Python but not to tokenizers, and letters whose lower case depends on others.
+_SPECIAL = "\x1c\x1d\x1e\x1f\u03a3\u0130"
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space and never join across it.
+    """Token ids of texts, for a tokenizer that lower-cases, drops white space and splits
+    letters from punctuation.
 
-    Each distinct word is encoded once and remembered, many words in one call.
+    Each distinct word is encoded once and remembered. A full stop or comma after a
+    word is looked up by itself.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # For words that are in normal form already.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        for tokenizer in (self.tokenizer, self.plain):
+            tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
-        mark = self._encode(_MARK)
-        self.mark = int(mark[0]) if len(mark) == 1 else None
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _encode(self, text: str) -> bytes:
+        return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def learn(self, words: set[str]) -> None:
-        new = sorted(words - self.known.keys())
-        if len(self.known) + len(new) > _REMEMBERED_WORDS:
+        """Remember the ids of lower-case words."""
+        if len(self.known) + len(words) > _REMEMBERED_WORDS:
             self.known = {}
-            new = sorted(words)
-        plain = [w for w in new if _MARK not in w] if self.mark is not None else []
+        marked = [w for w in words - self.known.keys() if w[-1] in ".," and w[:-1].isalpha()]
+        new = ((words - set(marked)) | {w[:-1] for w in marked} | {".", ","}) - self.known.keys()
+        plain = sorted(w for w in new if is_normalized("NFC", w))
         for start in range(0, len(plain), 5000):
             some = plain[start:start + 5000]
-            ids = self._encode(f" {_MARK} ".join(some))
-            parts = np.flatnonzero(ids == self.mark)
-            if len(parts) != len(some) - 1:
-                continue  # encoded one by one below
-            begins, ends = [0, *(parts + 1)], [*parts, len(ids)]
-            data = ids.tobytes()
-            self.known.update({w: data[4 * a:4 * b] for w, a, b in
-                               zip(some, begins, ends, strict=True)})
-        for word in new:
-            if word not in self.known:
-                self.known[word] = self._encode(word).tobytes()
+            found = self.plain.encode_batch(some, add_special_tokens=False)
+            self.known.update((w, _as_bytes(e.ids)) for w, e in zip(some, found, strict=True))
+        self.known.update((w, self._encode(w)) for w in new - self.known.keys())
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
+
+    def words(self, text: str) -> list[str] | None:
+        """Lower-case words of the text; None if it must be encoded as a whole."""
+        return None if any(c in text for c in _SPECIAL) else text.lower().split()
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit numbers."""
-        if any(c in text for c in _NOT_SPACE):
-            return self._encode(text).tobytes()
-        words = text.split()
+        words = self.words(text)
+        if words is None:
+            return self._encode(text)
         out = []
         for start in range(0, len(words), _REMEMBERED_WORDS // 4):
             some = words[start:start + _REMEMBERED_WORDS // 4]
             try:
-                out.extend(map(self.known.__getitem__, some))
+                out.append(b"".join(map(self.known.__getitem__, some)))
             except KeyError:
                 self.learn(set(some))
-                out = out[:start]
-                out.extend(map(self.known.__getitem__, some))
+                out.append(b"".join(map(self.known.__getitem__, some)))
         return b"".join(out)
 
 
@@ -97,7 +104,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: i
                 frame = whole.iloc[first:first + 500]
                 texts = [t or "" for t in frame.text]
                 if sum(map(len, texts)) < 20_000_000:
-                    encoder.learn({w for t in texts for w in t.split()})
+                    encoder.learn({w for t in texts for w in encoder.words(t) or ()})
                 rows = []
                 for doc, text in zip(frame.id, texts, strict=True):
                     ids = encoder.encode(text) + end
