@@ -13,7 +13,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     Uniform teleport; the mass of nodes without out-edges is spread uniformly
     over all nodes, so ranks sum to 1. Power iteration runs until the L1 change
-    falls below `tol`.
+    falls below `tol`; an error is raised if `max_iter` rounds do not get there.
 
     Edges, plus one zero-weight row per node that carries its previous rank
     and whether it has out-edges, are hash-partitioned by source once and
@@ -67,5 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {stats['delta']} after {max_iter} rounds")
     plan.unpersist()
     return ranks

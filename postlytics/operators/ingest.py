@@ -19,29 +19,43 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlytics.functions.numbers import strict_int, strict_long
 from postlytics.functions.text import sanitize_text
 from postlytics.functions.time import format_created_at, parse_created_at
 from postlytics.schemas import (
-    CORRUPT, FLAT_FIELDS, POST_VALUE_SCHEMA, POSTS_COLUMNS)
+    CORRUPT, FLAT_FIELDS, POST_VALUE_SCHEMA, POSTS_COLUMNS, USER_SCHEMA)
+
+# The text of a JSON object starts with a brace after optional JSON white space.
+OBJECT_START = r"^[ \t\r\n]*\{"
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_value(value: Column) -> Column:
-    """The post struct of a JSON text (see `schemas.POST_VALUE_SCHEMA`)."""
-    return F.from_json(value, POST_VALUE_SCHEMA, _JSON_OPTIONS)
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The struct of a JSON object's text; NULL for NULL and for any other JSON value."""
+    return F.from_json(F.when(text.rlike(OBJECT_START), text), schema, _JSON_OPTIONS)
+
+
+def _with_user(p: Column) -> Column:
+    # A user that is not an object is present but has no fields.
+    no_fields = F.struct(*[F.lit(None).cast("string").alias(f) for f in USER_SCHEMA.fieldNames()])
+    user = F.when(p["user"].isNotNull(), F.coalesce(parse_object(p["user"], USER_SCHEMA), no_fields))
+    return p.withField("user", user)
 
 
 def with_parsed(df: DataFrame, value: str = "raw_value", out: str = "p") -> DataFrame:
     """Add the parsed struct of column `value` as column `out`.
 
-    The parse sits in a generator so that filters on its fields are not pushed
-    below it, which would make Spark evaluate `from_json` once per use.
+    The struct has the fields of `schemas.POST_VALUE_SCHEMA`, with `user` parsed
+    into those of `schemas.USER_SCHEMA`. The parse sits in a generator so that
+    filters on its fields are not pushed below it, which would make Spark
+    evaluate `from_json` once per use.
     """
-    return df.select(*df.columns, F.explode(F.array(parse_value(F.col(value)))).alias(out))
+    parsed = F.transform(F.array(parse_object(F.col(value), POST_VALUE_SCHEMA)), _with_user)
+    return df.select(*df.columns, F.explode(parsed).alias(out))
 
 
 def is_json_object(p: Column) -> Column:
@@ -121,5 +135,5 @@ def rejected(validated: DataFrame, keys: list[str], value: str = "raw_value") ->
 
 
 __all__ = ["FLAT_FIELDS", "POSTS_COLUMNS", "flat_user_id", "flatten_posts", "is_json_object", "outcome",
-           "parse_posts", "parse_value", "parsed_fields", "rejected", "validate",
+           "parse_object", "parse_posts", "parsed_fields", "rejected", "validate",
            "with_parsed"]

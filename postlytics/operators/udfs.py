@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +21,19 @@ from pyspark.sql import types as T
 def map_values(df: DataFrame, col: str, fn: Callable[[pd.Series], pd.Series],
                return_type: T.DataType | str, out: str = "value",
                keep: list[str] = ()) -> DataFrame:
-    """Apply a vectorised function (pandas Series to Series) to one column."""
-    udf = F.pandas_udf(fn, returnType=return_type)
+    """Apply a vectorised function (pandas Series to Series) to one column.
+
+    Integer columns arrive as pandas' nullable integers, so that a NULL among
+    them does not turn the others into floating-point numbers.
+    """
+    def run(values: pa.Array) -> pa.Array:
+        if pa.types.is_integer(values.type):
+            series = pd.Series(values.to_pylist(), dtype="Int64")
+        else:
+            series = values.to_pandas()
+        return pa.Array.from_pandas(fn(series))
+
+    udf = F.arrow_udf(run, returnType=return_type)
     return df.select(*keep, udf(F.col(col)).alias(out))
 
 

@@ -13,7 +13,7 @@ from postlytics.sources.frames import decode_frames, distinct_frames, read_frame
 
 
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored broker frames, spread over the cores when the store is small."""
+    """The stored broker frames."""
     use_utc(spark)
     return read_frames(spark, table_path(data_dir, "post_messages"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.text import clean_text
 from postlytics.functions.time import parse_created_at
+from postlytics.operators import accounts
 from postlytics.operators import entities as E
 from postlytics.operators import reports as R
 from postlytics.operators.sinks import export_report
@@ -46,15 +47,15 @@ def report_posts_per_hour(spark: SparkSession, data_dir: str,
 
 
 def report_avg_length_by_location(spark: SparkSession, data_dir: str,
-                                  export_to: str | None = None, export: bool = True,
+                                  export_to: str | None = None,
                                   mode: str = "errorifexists") -> DataFrame:
-    """Mean text length per location, saved as a table and exported as Parquet to
-    `export_to` (by default a folder of this run)."""
-    folder, db = _report_db(spark, "avg_length_by_location")
+    """Mean text length per location, saved as a table and, if `export_to` names a
+    folder, exported there as Parquet."""
+    _, db = _report_db(spark, "avg_length_by_location")
     table = save_table(R.avg_length_by_location(posts(spark, data_dir)),
                        f"{db}.avg_length_by_location", mode)
-    if export:
-        export_report(table, export_to or f"{folder}/export")
+    if export_to:
+        export_report(table, export_to)
     return table
 
 
@@ -157,6 +158,44 @@ def mentions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.mentions_received(edges)
 
 
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used together in posts, to find further keywords for searches."""
+    return E.related_hashtags(E.project_entities(validated_frames(spark, data_dir), FRAME_KEY))
+
+
+def account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting account with its latest profile."""
+    return accounts.account_directory(validated_frames(spark, data_dir))
+
+
+def user_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of posts of each user, less than 30 minutes apart."""
+    return accounts.activity_sessions(posts(spark, data_dir))
+
+
+def refresh_named_reports(spark: SparkSession, data_dir: str,
+                          names: tuple[str, str, str] = (
+                              "posts_per_hour", "avg_length_by_location", "posts_per_user"),
+                          mode: str = "overwrite") -> DataFrame:
+    """Rebuild the hour, location and user reports as the catalog tables `names`.
+
+    Returns the rows of all three. With mode `errorifexists` an existing table
+    stays as it is and the call fails; `append` adds the rows to it.
+    """
+    stored = f"{run_folder(spark, 'named_reports')}/posts"
+    posts(spark, data_dir).select("created_at", "user_location", "user_id", "text") \
+        .write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    reports = [R.posts_per_hour(rows), R.avg_length_by_location(rows), R.posts_per_user(rows)]
+    parts = []
+    for name, report in zip(names, reports, strict=True):
+        key, value = report.columns
+        parts.append(save_table(report, name, mode).select(
+            F.lit(name).alias("report"), F.col(key).alias("group_key"),
+            F.col(value).cast("double").alias("value")))
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def rejects_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected frames per UTC hour of broker time and reason."""
     rejected = distinct_frames(validated_frames(spark, data_dir)
@@ -309,3 +348,51 @@ SELECT topic, kafka_partition, msg_offset, id_str, kind, CAST(pos AS INTEGER) AS
             ELSE json_extract_string(e, '$') END AS value
 FROM elements
 """
+
+USER_ACTIVITY_SESSIONS_SQL = f"""
+WITH timed AS (
+  SELECT user_id, id_str, created_ts,
+         coalesce(created_ts - lag(created_ts) OVER (PARTITION BY user_id ORDER BY created_ts)
+                  < INTERVAL 30 MINUTE, false) AS goes_on
+  FROM {_POSTS} WHERE created_ts IS NOT NULL AND user_id <> '0'
+), numbered AS (
+  SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END)
+            OVER (PARTITION BY user_id ORDER BY created_ts ROWS UNBOUNDED PRECEDING) AS session
+  FROM timed
+)
+SELECT user_id, min(created_ts) AS session_start, max(created_ts) AS session_end,
+       count(DISTINCT id_str) AS posts
+FROM numbered GROUP BY user_id, session
+"""
+
+RELATED_HASHTAGS_SQL = f"""
+WITH tags AS (
+  SELECT DISTINCT id_str, lower(value) AS tag FROM ({PROJECT_ENTITIES_SQL}) AS e
+  WHERE kind = 'hashtag' AND value IS NOT NULL
+), used AS (SELECT tag, count(*) AS n FROM tags GROUP BY tag
+), pairs AS (
+  SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+  FROM tags a JOIN tags b ON a.id_str = b.id_str AND a.tag < b.tag GROUP BY 1, 2
+)
+SELECT tag_a, tag_b, posts, posts / (ua.n + ub.n - posts) AS overlap
+FROM pairs JOIN used ua ON ua.tag = tag_a JOIN used ub ON ub.tag = tag_b
+"""
+
+ACCOUNT_DIRECTORY_SQL = f"""
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY msg_ts DESC, topic DESC,
+                               kafka_partition DESC, msg_offset DESC) AS age
+  FROM {_POSTS} WHERE user_id <> '0'
+), seen AS (
+  SELECT user_id, count(DISTINCT id_str) AS posts,
+         timezone('UTC', min(msg_ts)) AS first_seen, timezone('UTC', max(msg_ts)) AS last_seen
+  FROM latest GROUP BY user_id
+)
+SELECT user_id, json_extract_string(raw, '$.user.screen_name') AS screen_name, user_name,
+       user_location,
+       CASE WHEN regexp_full_match(json_extract_string(raw, '$.user.followers_count'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(raw, '$.user.followers_count') AS BIGINT) END
+         AS followers_count,
+       posts, first_seen, last_seen
+FROM latest JOIN seen USING (user_id) WHERE age = 1
+"""

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.schemas import POSTS_TS_SCHEMA
+from postlytics.operators.reconcile import reconcile
+from postlytics.schemas import FRAME_KEY, POSTS_TS_SCHEMA
 from postlytics.session import run_database, run_folder, use_utc
-from postlytics.sources.frames import table_path
+from postlytics.sources.frames import read_frames, table_path
 from postlytics.streaming import jobs
 from postlytics.streaming.sources import frame_file_stream
 
@@ -32,15 +33,30 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def ingest_stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream frames into a posts table, rejects into a quarantine folder."""
-    folder, frames = _setup(spark, data_dir, "ingest_stream")
+def _ingest(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+    """Run the ingest to its end; the names of its posts table and quarantine folder."""
+    folder, frames = _setup(spark, data_dir, job)
     table = f"{run_database(spark, folder)}.posts"
     _run(jobs.ingest_posts(frames, table, f"{folder}/posts", f"{folder}/quarantine",
                            f"{folder}/checkpoint", ONCE))
+    return table, f"{folder}/quarantine"
+
+
+def ingest_stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream frames into a posts table, rejects into a quarantine folder."""
+    table, _ = _ingest(spark, data_dir, "ingest_stream")
     return spark.table(table)
 
 
+def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per topic partition and day that an ingest lost and doubled no frame."""
+    table, quarantine = _ingest(spark, data_dir, "reconcile_ingest")
+    rejects = spark.read.schema(spark.table(table).select(*FRAME_KEY).schema) \
+        .option("recursiveFileLookup", "true").parquet(quarantine)
+    source = read_frames(spark, table_path(data_dir, "post_messages"))
+    return reconcile(source, spark.table(table), rejects)
+
+
 def stream_flush_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream kept posts into a table, skipping batches without any."""
     folder, frames = _setup(spark, data_dir, "flush_nonempty")

@@ -22,26 +22,27 @@ CORRUPT = "_corrupt_record"
 # The parts of a post object the jobs read. Every leaf is a string so that any
 # JSON value is kept as its text (numbers keep all their digits) and a value of
 # an unexpected type never fails the record; the typed checks come afterwards.
-# Entity elements may be objects or plain strings, so they stay JSON text too.
+# `user` and `entities` stay JSON text here and are parsed in a second step.
 POST_VALUE_SCHEMA = T.StructType([
     T.StructField("id_str", T.StringType()),
     T.StructField("created_at", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("favorite_count", T.StringType()),
     T.StructField("lang", T.StringType()),
-    T.StructField("user", T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("location", T.StringType()),
-    ])),
-    T.StructField("entities", T.StructType([
-        T.StructField("hashtags", T.ArrayType(T.StringType())),
-        T.StructField("user_mentions", T.ArrayType(T.StringType())),
-        T.StructField("urls", T.ArrayType(T.StringType())),
-    ])),
+    T.StructField("user", T.StringType()),
+    T.StructField("entities", T.StringType()),
     T.StructField(CORRUPT, T.StringType()),
 ])
 
+# The parts of a post's `user` object the jobs read.
+USER_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("screen_name", T.StringType()),
+    T.StructField("followers_count", T.StringType()),
+])
+
 # Columns of parse_posts: each JSON value as text.
 PARSED_COLUMNS = ["id_str", "created_at", "text", "favorite_count", "lang",
                   "user_id", "user_name", "user_location"]

@@ -15,25 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """Frames stored as Parquet (a file or a folder of files)."""
-    return spread_small_scan(spark.read.schema(FRAME_SCHEMA).parquet(path))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Parsing JSON is the costly step of every job and runs in the scan's tasks;
-    a store of one or a few unsplittable files would otherwise parse on one core.
-    A large store already has far more splits than cores and is left as it is,
-    so this never adds a shuffle of big data.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        return df
-    if splits < cores:
-        return df.repartition(cores, *FRAME_KEY)
-    return df
+    return spark.read.schema(FRAME_SCHEMA).parquet(path)
 
 
 def from_kafka_columns(df: DataFrame) -> DataFrame:
@@ -64,7 +46,6 @@ def distinct_frames(df: DataFrame, extra_keys: list[str] = ()) -> DataFrame:
     `dropDuplicates` plans as an aggregate over the key whose other columns are
     `first()` values, so Spark prunes every column that later steps do not read:
     a report that needs one column shuffles the key and that column, not the
-    post text. On a store hash-partitioned by the frame key (see
-    `spread_small_scan`) no shuffle is needed at all.
+    post text.
     """
     return df.dropDuplicates([*FRAME_KEY, *extra_keys])

@@ -94,7 +94,7 @@ def sanitize(s):
 def flat_post(obj):
     """(id_str, created_at, favorite_count, user_id, user_name, user_location, text, created_ts)."""
     ts = parse_created_at(as_text(obj.get("created_at")))
-    user = obj["user"]
+    user = obj["user"] if isinstance(obj["user"], dict) else {}
     fav = strict_int(as_text(obj.get("favorite_count")), 32)
     uid = strict_int(as_text(user.get("id")), 64)
     return (as_text(obj["id_str"]), ts.strftime("%Y%m%d:%H:%M:%S") if ts else None,

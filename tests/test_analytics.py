@@ -67,7 +67,7 @@ def test_search_matches_plain_python(spark, request, which):
 
 def test_search_in_chunks_matches_plain_python(spark, odd_dir, monkeypatch):
     from postlytics.operators import search
-    monkeypatch.setattr(search, "MAX_BROADCAST_SEARCHES", 3)
+    monkeypatch.setattr(search, "SEARCHES_PER_CHUNK", 3)
     rows, _ = _posts_with_lang(odd_dir)
     searches = pd.read_parquet(f"{odd_dir}/saved_searches.parquet")
     got = {(r.search_id, r.rank, r.id_str)

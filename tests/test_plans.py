@@ -20,7 +20,8 @@ def test_one_json_parse_and_no_shuffle_in_ingest(spark, mid_dir):
     msgs = frames.select(*FRAME_KEY, "msg_ts", F.col("msg_value").cast("string").alias("raw_value"))
     kept = ingest.flatten_posts(ingest.validate(msgs), FRAME_KEY)
     plan = _plan(kept)
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(id_str") == 1  # the message
+    assert plan.count("from_json(StructField(id,") == 1  # its user
     assert "Exchange" not in plan
 
 
@@ -67,11 +68,6 @@ def test_time_range_prunes_day_partitions(spark, small_dir):
     assert df.first().cnt == expected.first().cnt
 
 
-def test_large_frame_stores_are_not_reshuffled(spark, mid_dir, tmp_path):
+def test_frame_stores_are_read_without_a_shuffle(spark, mid_dir):
     from postlytics.sources.frames import read_frames
-    path = str(tmp_path / "frames")
-    cores = spark.sparkContext.defaultParallelism
-    spark.read.parquet(f"{mid_dir}/post_messages.parquet").repartition(cores * 2).write.parquet(path)
-    assert "Exchange" not in _plan(read_frames(spark, path))
-    single = read_frames(spark, f"{mid_dir}/post_messages.parquet")
-    assert "Exchange hashpartitioning(topic" in _plan(single)
+    assert "Exchange" not in _plan(read_frames(spark, f"{mid_dir}/post_messages.parquet"))
