@@ -17,7 +17,7 @@ def held_out(id_str: Column) -> Column:
     return id_str.rlike(r"^-?[0-9]*[05]$")
 
 
-def training_pipeline(features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
+def training_pipeline(features: int = 1 << 16, reg: float = 0.02) -> Pipeline:
     """Lower-cased word tokens, presence of each word hashed to one of `features`
     columns, so that no word is left out, and L1-regularised multinomial logistic regression.
 
