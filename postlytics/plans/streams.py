@@ -9,11 +9,16 @@ topic with a processing-time trigger (see `postlytics.streaming.jobs`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postlytics.operators import ingest
 from postlytics.operators.reconcile import reconcile
+from postlytics.plans.files import dump_lines, staged_lines
 from postlytics.schemas import FRAME_KEY, POSTS_TS_SCHEMA
 from postlytics.session import run_database, run_folder, use_utc
+from postlytics.sources.dumps import dump_values
 from postlytics.sources.frames import read_frames, table_path
+from postlytics.sources.staged import parse_current, parse_legacy
 from postlytics.streaming import jobs
 from postlytics.streaming.sources import frame_file_stream
 
@@ -98,7 +103,8 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, frames = _setup(spark, data_dir, "dedupe_posts")
     path = f"{folder}/first_frames"
     _run(jobs.dedupe_posts(frames, path, f"{folder}/checkpoint", "7 days", ONCE))
-    return spark.read.schema(jobs.FIRST_SEEN_SCHEMA).parquet(path)
+    return spark.read.option("recursiveFileLookup", "true") \
+        .schema(jobs.FIRST_SEEN_SCHEMA).parquet(path)
 
 
 def stream_update_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +138,16 @@ def live_posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
                                  f"{folder}/checkpoint-counts", "4 days", ONCE))
     return spark.table(table)
 
+
+def shared_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One posts table that the stream, the dump backfill and the staging loads append to."""
+    folder, frames = _setup(spark, data_dir, "shared_posts")
+    table, root = f"{run_database(spark, folder)}.posts", f"{folder}/posts"
+    dumps = ingest.validate(dump_values(dump_lines(spark, data_dir), ["line_id"]))
+    jobs.load_into_shared_table(ingest.flatten_posts(dumps, []), "dump", "dumps", table, root)
+    _run(jobs.append_to_shared_table(frames, table, root, f"{folder}/checkpoint", ONCE))
+    staged = staged_lines(spark, data_dir)
+    jobs.load_into_shared_table(parse_current(staged.where(F.col("layout") == "current")),
+                                "staged", "staged", table, root)
+    jobs.load_into_shared_table(parse_legacy(staged), "legacy", "legacy", table, root)
+    return spark.table(table)

@@ -16,19 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from postlytics.functions.time import time_slot
 from postlytics.operators import ingest
+from postlytics.operators.first_frames import first_frames, seen_times
 from postlytics.operators.publish import messages
 from postlytics.operators.sinks import delimited_lines
-from postlytics.schemas import FRAME_KEY, POSTS_COLUMNS, POSTS_SCHEMA
+from postlytics.schemas import FLAT_SCHEMA, FRAME_KEY, POSTS_COLUMNS, POSTS_SCHEMA
 from postlytics.sources.frames import decode_frames
 from postlytics.streaming.sinks import (
-    batch_name, create_batch_table, remember_frames, unseen_frames, upsert, write_batch)
+    batch_name, committed, create_batch_table, remember_frames, unseen_frames, upsert, write_batch)
 
 DEFAULT_TRIGGER = {"processingTime": "15 seconds"}
 
+# A posts table shared by the stream and file loads: where a row comes from, and the post.
+SHARED_SCHEMA = T.StructType([T.StructField("source", T.StringType()), *FLAT_SCHEMA.fields])
+
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(
@@ -64,8 +67,8 @@ def validated_stream(frames: DataFrame) -> DataFrame:
                     F.when(F.col("outcome") != "kept", F.col("raw_value")).alias("raw_value"))
 
 
-def _kept(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("outcome") == "kept").select(*POSTS_COLUMNS)
+def _kept(batch: DataFrame, *extra: str) -> DataFrame:
+    return batch.where(F.col("outcome") == "kept").select(*POSTS_COLUMNS, *extra)
 
 
 def _rejected(batch: DataFrame) -> DataFrame:
@@ -103,6 +106,35 @@ def flush_nonempty(frames: DataFrame, table: str, table_root: str, checkpoint: s
                            trigger or {"processingTime": interval}, write)
 
 
+def append_to_shared_table(frames: DataFrame, table: str, table_root: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch's kept posts to a posts table that file loads fill too
+    (see `load_into_shared_table`). The table is created if missing."""
+    create_batch_table(frames.sparkSession, table, table_root, SHARED_SCHEMA)
+
+    def write(batch: DataFrame, name: str) -> None:
+        posts = _kept(batch).withColumn("source", F.lit("stream"))
+        write_batch(posts.select(*SHARED_SCHEMA.names), table_root, name, skip_empty=True)
+        batch.sparkSession.catalog.refreshTable(table)
+
+    return _each_new_frame(validated_stream(frames), table_root, checkpoint, trigger, write)
+
+
+def load_into_shared_table(posts: DataFrame, source: str, load: str, table: str,
+                           table_root: str) -> bool:
+    """Append posts from files to the table that the stream fills, marked with `source`.
+
+    `load` names the set of files. A load with a name that was loaded before adds
+    nothing and returns False, so a failed load can simply be run again.
+    """
+    spark = posts.sparkSession
+    create_batch_table(spark, table, table_root, SHARED_SCHEMA)
+    rows = posts.withColumn("source", F.lit(source)).select(*SHARED_SCHEMA.names)
+    loaded = write_batch(rows, table_root, f"load-{load}")
+    spark.catalog.refreshTable(table)
+    return loaded
+
+
 def stream_to_staging(frames: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's kept posts as delimited lines into its own folder
@@ -184,8 +216,7 @@ def posts_stream_to_files(frames: DataFrame, path: str, checkpoint: str,
     """Kept posts with their broker time, in one folder per micro-batch below `path`,
     which can feed further streaming queries (read it with recursiveFileLookup)."""
     def write(batch: DataFrame, name: str) -> None:
-        write_batch(batch.where(F.col("outcome") == "kept").select(*POSTS_COLUMNS, "msg_ts"),
-                    path, name, skip_empty=True)
+        write_batch(_kept(batch, "msg_ts"), path, name, skip_empty=True)
 
     return _each_new_frame(validated_stream(frames), path, checkpoint, trigger, write)
 
@@ -210,40 +241,6 @@ def live_hourly_counts(posts: DataFrame, table: str, root: str, checkpoint: str,
 
 
 FIRST_SEEN_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("first_seen", T.TimestampType())])
-# Per post id: the broker time of its latest frame, in epoch microseconds.
-_STATE_SCHEMA = "last_seen_us long"
-
-
-def _first_frames(window_us: int):
-    import numpy as np
-    import pandas as pd
-
-    columns = FIRST_SEEN_SCHEMA.fieldNames()[:-1]
-
-    def emit(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        chunks = list(pdfs)
-        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        ts = pdf["msg_ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-        if len(ts) > 1:
-            order = np.argsort(ts, kind="stable")
-            pdf, ts = pdf.iloc[order], ts[order]
-        if state.exists:
-            prev = np.concatenate(([state.get[0]], ts[:-1]))
-            keep = ts - prev > window_us
-        else:
-            keep = np.ones(len(ts), dtype=bool)
-            keep[1:] = ts[1:] - ts[:-1] > window_us
-        newest = max(int(ts[-1]), state.get[0]) if state.exists else int(ts[-1])
-        state.update((newest,))
-        state.setTimeoutTimestamp(newest // 1000 + window_us // 1000)
-        out = pdf[columns] if keep.all() else pdf.loc[pdf.index[keep], columns]
-        if len(out):
-            yield out.assign(first_seen=pdf["msg_ts"] if keep.all() else pdf["msg_ts"][keep])
-
-    return emit
 
 
 def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7 days",
@@ -252,31 +249,39 @@ def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7
     kept frame of the same id_str has a smaller broker time at most `window`
     earlier (of frames with equal id and time exactly one stays).
 
-    method='exact' applies that rule with per-id state (the latest broker time,
-    dropped once the watermark passes it by `window`) in a pandas function per
-    post id and micro-batch; Python runs once per post id, which costs about a
-    millisecond per id on one core. method='first_arrival' uses Spark's
-    `dropDuplicatesWithinWatermark` instead, entirely in the JVM: it keeps the
-    first frame to arrive and forgets an id `window` after that frame, so within
-    one micro-batch arrival order decides and a chain of repeats longer than
-    `window` yields a second survivor.
+    method='exact' applies that rule to all frames that have arrived, in any order. The
+    times of each post id stand beside the output in one folder per `window` of broker
+    time, and a batch reads only the folders it can touch. A frame already written
+    stays if an earlier one arrives after it. method='first_arrival' uses Spark's
+    `dropDuplicatesWithinWatermark` instead: it keeps the first frame to arrive and
+    forgets an id `window` after that frame, so a chain of repeats longer than `window`
+    yields a second survivor.
     """
-    days = int(window.split()[0]) if window.endswith("days") else None
-    if days is None:
+    if not window.endswith("days"):
         raise ValueError("window must be given in days, e.g. '7 days'")
-    window_us = days * 86400 * 1_000_000
-    msgs = frames.select(*FRAME_KEY, "msg_ts",
-                         F.col("msg_value").cast("string").alias("raw_value"))
-    kept = ingest.flatten_posts(ingest.validate(msgs), FRAME_KEY, ["msg_ts"])
-    if method == "exact":
-        survivors = (kept.withWatermark("msg_ts", window).groupBy("id_str")
-                     .applyInPandasWithState(_first_frames(window_us), FIRST_SEEN_SCHEMA,
-                                             _STATE_SCHEMA, "append",
-                                             GroupStateTimeout.EventTimeTimeout))
-    elif method == "first_arrival":
-        survivors = (kept.withWatermark("msg_ts", window).dropDuplicatesWithinWatermark(["id_str"])
-                     .select(*POSTS_COLUMNS, F.col("msg_ts").alias("first_seen")))
-    else:
+    window_us = int(window.split()[0]) * 86400 * 1_000_000
+    rows = validated_stream(frames).withWatermark("msg_ts", window)
+    if method == "first_arrival":
+        survivors = _kept(rows, "msg_ts").dropDuplicatesWithinWatermark(["id_str"]) \
+            .withColumnRenamed("msg_ts", "first_seen")
+        return _start(survivors.writeStream.format("parquet").option("path", path)
+                      .outputMode("append"), checkpoint, trigger)
+    if method != "exact":
         raise ValueError(f"method must be 'exact' or 'first_arrival', not {method!r}")
-    return _start(survivors.writeStream.format("parquet").option("path", path)
-                  .outputMode("append"), checkpoint, trigger)
+    times = f"{path.rstrip('/')}/_times"
+
+    def write(batch: DataFrame, name: str) -> None:
+        posts = _kept(batch, "msg_ts")
+        new = seen_times(posts, window_us)
+        slots = {r.slot - back for r in new.select("slot").distinct().collect() for back in (0, 1)}
+        folders = [f for f in (f"{times}/slot={s}" for s in sorted(slots))
+                   if committed(batch.sparkSession, f)]
+        seen = batch.sparkSession.read.schema(new.schema).option("basePath", times) \
+            .parquet(*folders) if folders else new.where(F.lit(False))
+        write_batch(first_frames(posts, seen, window_us).withColumnRenamed("msg_ts", "first_seen"),
+                    path, name, skip_empty=True)
+        # Recorded after the output; a replayed batch may record its times twice without harm.
+        new.repartition("slot", F.pmod(F.xxhash64("id_str"), F.lit(8))) \
+            .write.mode("append").partitionBy("slot").parquet(times)
+
+    return _each_new_frame(rows, path, checkpoint, trigger, write)
