@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from postlytics.llm import language, quality, toxicity
-from postlytics.llm.licenses import align, scan_licenses
+from postlytics.llm.licenses import TEMPLATES, LicenseScanner, align, scan_licenses
 from postlytics.llm.spot_signatures import compare_with_edits
 
 
@@ -84,6 +84,27 @@ def test_license_notices_with_changed_words(spark):
     assert align("x a b c y".split(), "a q c".split()) == [(1, 0), (3, 2)]
 
 
+def test_license_notices_name_the_right_relative():
+    scanner = LicenseScanner(TEMPLATES, 0.8)
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the "
+           "GNU {}General Public License as published by the Free Software Foundation; either version {} "
+           "of the License, or (at your option) any later version.")
+    clauses = TEMPLATES["BSD-2-Clause"][-1], TEMPLATES["BSD-3-Clause"][-1] + " This software is provided by"
+    for text, name in {
+            clauses[0]: "BSD-2-Clause", clauses[1]: "BSD-3-Clause",
+            "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+            "Licensed under CC BY 4.0. More.": "CC-BY-4.0",
+            "Released under the BSD License": "BSD",
+            "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+            "This work is licensed under the GNU Lesser General Public License v3": "LGPL-3.0",
+            "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.":
+                "CC-BY-SA-3.0",
+            gpl.format("", 2): "GPL-2.0", gpl.format("", 3): "GPL-3.0", gpl.format("Affero ", 3): "AGPL-3.0",
+            "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause"}.items():
+        assert [n[0] for n in scanner.scan(f"Some words. {text} And others.")] == [name], text
+    assert scanner.scan("Released under the Foo License, by all means.") == []
+
+
 def test_fingerprints_of_edited_texts(spark, monkeypatch):
     from postlytics.llm import spot_signatures
     monkeypatch.setattr(spot_signatures, "ROWS_PER_BUCKET", 5)  # many ranges of ids
