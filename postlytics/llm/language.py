@@ -12,10 +12,10 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.llm.tables import hashed_share
+from postlytics.llm.tables import hashed_share, stored
 
 UNDETERMINED = "und"
 
@@ -140,29 +140,43 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
         sample_rows: int = 6000) -> LanguageModel:
-    """Train on about `sample_rows` rows, shared equally between the languages.
+    """Train on at most `sample_rows` different texts, shared equally between the languages.
 
-    Rows are chosen by a hash of their text, so the same table gives the same
-    model. Rows without a language or without letters teach nothing. With one
-    language only, every text with letters gets it.
+    Each language gives those of its texts with the smallest hashes, one at least, so
+    the same table gives the same model, however often a text is repeated. Rows
+    without a language or without letters teach nothing. With one language only,
+    every text with letters gets it.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")) \
-        .filter("language is not null and text is not null")
-    counts = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
+        .filter(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}")) \
+        .withColumn("key", F.xxhash64("text"))
+    keys = stored(rows.select("language", "key").distinct(), "texts_by_language")
+    counts = {r.language: r["count"] for r in keys.groupBy("language").count().collect()}
     if not counts:
         return LanguageModel(PairwiseMachines([], {}), {})
-    quota = sample_rows / len(counts)
-    share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, quota / n))])
-    sample = rows.filter(hashed_share("text") < share[F.col("language")])
+    quota = max(1, sample_rows // len(counts))
+    # Twice the quota and some more are ranked, so no task ranks a whole language.
+    share = F.create_map(*[F.lit(v) for k, n in counts.items()
+                           for v in (k, min(1.0, (2 * quota + 50) / n))])
+    place = hashed_share("key")
+    chosen = keys.filter(place < share[F.col("language")]) \
+        .withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy(place, "key"))) \
+        .filter(F.col("rank") <= quota).select("language", "key")
 
     def profiles(batches):
+        seen = set()
         for batch in batches:
-            found = [(lang, p.astype(np.float16).tobytes())
-                     for lang, t in zip(batch.language, batch.text, strict=True)
-                     if (p := trigram_profile(t)) is not None]
-            yield pd.DataFrame(found, columns=["language", "profile"])
-
-    got = sorted(sample.mapInPandas(profiles, "language string, profile binary").collect())
+            found = []
+            for lang, key, text in zip(batch.language, batch.key, batch.text, strict=True):
+                if (lang, key) not in seen and (p := trigram_profile(text)) is not None:
+                    found.append((lang, key, p.astype(np.float16).tobytes()))
+                seen.add((lang, key))
+            yield pd.DataFrame(found, columns=["language", "key", "profile"])
+
+    # The choice is bounded by `sample_rows`, so sending it to every task is safe.
+    got = sorted(rows.join(F.broadcast(chosen), ["language", "key"]).select("language", "key", "text")
+                 .mapInPandas(profiles, "language string, key long, profile binary")
+                 .dropDuplicates(["language", "key"]).select("language", "profile").collect())
     names = np.array([r.language for r in got], dtype=object)
     x = np.frombuffer(b"".join(r.profile for r in got), np.float16) \
         .reshape(-1, DIMENSIONS).astype(np.float32)

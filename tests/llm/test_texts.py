@@ -35,6 +35,14 @@ def test_languages_of_one_family_and_undetermined_texts(spark):
     assert empty.predict("some text") == ("und", 0.0)
 
 
+def test_languages_of_few_often_repeated_texts_are_learned(spark):
+    copies = [("the house with three windows stands here", "en")] * 3000 \
+        + [("das haus mit drei fenstern steht hier", "de")] * 3000
+    others = [(f"la maison {'abcdefghij'[i % 10]} est {'klmnopqrst'[i // 10]} ici", "fr") for i in range(100)]
+    model = language.fit(spark.createDataFrame(copies + others, "text string, lang string"), sample_rows=30)
+    assert [model.predict(t)[0] for t in (copies[0][0], copies[-1][0], others[0][0])] == ["en", "de", "fr"]
+
+
 def test_toxicity_finds_disguised_words(spark):
     rng = random.Random(2)
     plain = "the garden was quiet and green in late summer rain again".split()
