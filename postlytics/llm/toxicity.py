@@ -26,11 +26,13 @@ LOOKALIKES = {
 _SIGNS = re.escape("".join(LOOKALIKES))
 _PUNCTUATION = ".,;:?!\"'()[]{}<>*#%&|-_"
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|^[{_SIGNS}]+[^\W\d_]|[^\W\d_]\d+$")
+_DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|^[{_SIGNS}]+[^\W\d_]|[^\W\d_][{_SIGNS}]+$")
 _LONG_RUN = re.compile(r"(.)\1\1")
-_DOTTED = re.compile(r"(?:[^\W\d_][.\-_]){3,20}[^\W\d_]")
+_DOTTED = re.compile(r"(?:[^\W\d_][.\-_]){3,}[^\W\d_]")
 _SPACED_LETTERS = 4
-_LONGEST_WORD = 40  # characters; longer tokens are keys or addresses, not disguised words
+_REPEATS = re.compile(r"(.)\1+", re.DOTALL)
+_MARKS = "".join(c for c in _PUNCTUATION if c not in LOOKALIKES)
+_LONGEST_WORD = 40  # characters without repeats; longer tokens are keys or addresses, not disguised words
 
 _SYMBOLS = 28  # word boundary, a to z, any other letter
 
@@ -73,14 +75,16 @@ def letter_trigrams(documents: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(cube / cube.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def restore_word(token: str, language: np.ndarray) -> str:
+def restore_word(token: str, language: np.ndarray, spaced: bool = False) -> str:
     """The likeliest plain spelling of a disguised lower-case token.
 
     States are the last two letters. A run of three or more equal characters may
     stand for one letter or for two at no cost, a pair for one at some cost, and
-    a look-alike costs a little, so the letter model decides.
+    a look-alike costs a little, so the letter model decides. In `spaced` letters it
+    also decides where words end, and a pair stands for two letters.
     """
-    runs = [(m.group(1), len(m.group())) for m in re.finditer(r"(.)\1*", token, re.DOTALL)]
+    runs = [(m.group()[0], len(m.group())) for m in
+            re.finditer(r"(.)\1{2,}|." if spaced else r"(.)\1*", token, re.DOTALL)]
     paths = {(0, 0): (0.0, "")}
     for char, length in runs:
         letters = LOOKALIKES.get(char, char if char.isalpha() else "")
@@ -97,6 +101,11 @@ def restore_word(token: str, language: np.ndarray) -> str:
                 for state, value, spelled in steps:
                     if state not in ahead or value > ahead[state][0]:
                         ahead[state] = (value, spelled)
+        if spaced:
+            for (a, b), (score, text) in list(ahead.items()):
+                value = score + float(language[a, b, 0])
+                if (b, 0) not in ahead or value > ahead[b, 0][0]:
+                    ahead[b, 0] = (value, text + " ")
         paths = ahead
     return max((score + float(language[a, b, 0]), text) for (a, b), (score, text)
                in paths.items())[1]
@@ -108,31 +117,57 @@ def _has_long_run(text: str) -> bool:
     return bool((same[1:] & same[:-1]).any())
 
 
-def _spaced_words(tokens: list[str]) -> list[str]:
-    """Runs of at least four single letters joined, also without a first or last one-letter word."""
+def _spaced_runs(tokens: list[str]) -> set[str]:
+    """Runs of at least four single letters, joined."""
     single = np.fromiter(map(len, tokens), np.int64, len(tokens)) == 1
     edges = np.flatnonzero(np.diff(np.concatenate(([False], single, [False]))))
-    joined = ["".join(tokens[a:b]) for a, b in edges.reshape(-1, 2)
-              if _SPACED_LETTERS <= b - a <= _LONGEST_WORD]
-    return [part for word in joined for part in (word, word[1:], word[:-1])]
+    return {"".join(tokens[a:b]) for a, b in edges.reshape(-1, 2) if b - a >= _SPACED_LETTERS}
+
+
+def _spaced_words(run: str, language: np.ndarray) -> set[str]:
+    """Words that a run of single letters may spell.
+
+    Long runs are read in overlapping pieces, without the words cut at their ends.
+    Up to three neighbours are also joined, as the letter model may split a rare word.
+    """
+    found = set()
+    if len(run) <= _LONGEST_WORD:
+        found = {restore_word(part, language) for part in (run, run[1:], run[:-1])}
+    step = _LONGEST_WORD // 2
+    for start in range(0, max(1, len(run) - step), step):
+        words = restore_word(run[start:start + 2 * step], language, spaced=True).split()
+        words = words[start > 0:len(words) - (start + 2 * step < len(run))]
+        found.update("".join(words[i:i + n]) for i in range(len(words)) for n in (1, 2, 3))
+    return found
+
+
+def _is_short(token: str) -> bool:
+    return len(token) <= _LONGEST_WORD or len(_REPEATS.sub(r"\1", token)) <= _LONGEST_WORD
 
 
 def restored_words(text: str | None, language: np.ndarray) -> set[str]:
     """Distinct lower-case words of the whole text, disguised ones also in plain spelling."""
     tokens = (text or "").lower().split()
-    stripped = {t.strip(_PUNCTUATION) for t in set(tokens)}
+    distinct = set(tokens)
+    stripped = {t.strip(_PUNCTUATION) for t in distinct}
     words = {t for t in stripped if t.isalpha()}
     disguised = set()
     if _has_long_run(" ".join(words)):
-        disguised = {t for t in words if len(t) <= _LONGEST_WORD and _LONG_RUN.search(t)}
+        disguised = {t for t in words if _LONG_RUN.search(t) and _is_short(t)}
+    # A sign at the edge of a word may be a mark or a letter: both readings count.
+    edged = {t for t in (t.strip(_MARKS) for t in distinct) if t and (t[0] in "!|*" or t[-1] in "!|*")}
+    for token in edged:
+        disguised.update(t for t in (token, token.lstrip(_PUNCTUATION), token.rstrip(_PUNCTUATION))
+                         if _DISGUISED.search(t) and _is_short(t))
+    runs = _spaced_runs(tokens)
     for token in stripped - words:
         words.update(_WORD.findall(token))
-        if len(token) <= _LONGEST_WORD and _DISGUISED.search(token):
+        if _DISGUISED.search(token) and _is_short(token):
             disguised.add(token)
         elif _DOTTED.fullmatch(token):
-            disguised.add(re.sub(r"[.\-_]", "", token))
-    disguised.update(_spaced_words(tokens))
-    return words | {restore_word(token, language) for token in disguised}
+            runs.add(re.sub(r"[.\-_]", "", token))
+    return words.union((restore_word(token, language) for token in disguised),
+                       *(_spaced_words(run, language) for run in runs))
 
 
 PREFIX = 4

@@ -17,6 +17,15 @@ def _sentence(rng, words, n=30):
     return " ".join(rng.choice(words) for _ in range(n))
 
 
+def _letters(text):
+    """Letter model of one text."""
+    counts = np.full((28, 28, 28), 0.1)
+    codes = [0, 0, *(ord(c) - 96 if c.isalpha() else 0 for c in text), 0]
+    for triple in zip(codes, codes[1:], codes[2:], strict=False):
+        counts[triple] += 1
+    return np.log(counts / counts.sum(axis=2, keepdims=True))
+
+
 def test_languages_of_one_family_and_undetermined_texts(spark):
     rng = random.Random(1)
     words = {"en": "the house with three windows stands here though".split(),
@@ -57,7 +66,11 @@ def test_toxicity_finds_disguised_words(spark):
                                                           "doc_id long, toxic int"))
     for text in ("dimwit", "you D1mw1t!", "d i m w i t", "diiiimwit", "a n.u.m.b.s.k.u.l.l here"):
         assert model.score(text) > 0.5, text
-    for text in (None, "", "the quiet garden", "rain " * 100_000):
+    for text in ("t h e d i m w i t", "w a s " * 30 + "d i m w i t " + "r a i n " * 30, "d" + "i" * 90 + "mwit",
+                 "d1mw!+", "d!mw!t!!", "the *umbskull is a n u m b s k u l l"):
+        assert model.score(text) > 0.5, text
+    assert {"idiot", "ass"} <= toxicity.restored_words("!d!0t a$$", _letters("idiot ass " * 50))
+    for text in (None, "", "the quiet garden", "t h e q u i e t g a r d e n", "rain! " * 9, "rain " * 100_000):
         assert model.score(text) < 0.5
 
 
