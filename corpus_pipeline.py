@@ -48,12 +48,25 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
-    taken = mix_sources(docs).filter("taken >= size and size > 0") \
-        .select(F.col("doc_id").alias("taken_id"), F.floor(F.col("taken") / F.col("size"))
-                .cast("int").alias("times")).distinct()
-    return docs.join(taken, F.col("doc_id") == F.col("taken_id")) \
-        .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
+    """Repeat or leave out documents so that the sources reach their target weights.
+
+    Only whole documents are taken: the one at which a source reaches its target is
+    kept if that brings the source nearer to it. A source that would be left empty
+    gives the document whose size is nearest to its target.
+    """
+    mixed = mix_sources(docs.withColumn("key_", F.xxhash64("doc_id", "text")), id_col="key_",
+                        carried=tuple(docs.columns)) \
+        .filter("size > 0 and target > 0") \
+        .withColumn("times", F.round(F.col("taken") / F.col("size")).cast("int"))
+    empty = mixed.groupBy(F.col("row.source").alias("source")).agg(
+        F.max("times").alias("most"),
+        F.min(F.struct(F.abs(F.col("size") - F.col("target")), "key_"))["key_"].alias("only")) \
+        .filter("most = 0").select("source", "only")
+    return mixed.join(empty, F.col("row.source").eqNullSafe(F.col("source"))
+                      & (F.col("key_") == F.col("only")), "left") \
+        .withColumn("times", F.when(F.col("only").isNotNull(), 1).otherwise(F.col("times"))) \
+        .filter("times > 0").withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("times")))) \
+        .select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

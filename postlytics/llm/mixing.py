@@ -49,18 +49,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1),
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3,
                 id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", carried: tuple[str, ...] = ()) -> DataFrame:
     """How many words to take from each document so that the sources reach their targets.
 
     Returns the id, `size`, `source_size`, `target` and `taken`. Every document of a
     source is taken the same whole number of times, and those below the source's hash
     threshold once more; documents at the threshold itself give a part. Equal ids have
-    equal hashes, so reruns agree. Documents without words give none.
+    equal hashes, so reruns agree. Documents without words give none. Columns named in
+    `carried` are added as the struct `row`.
     """
     sized = stored(documents.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(id_col), 64 - _BITS * _LEVELS).alias("place")), "sizes")
+        F.shiftrightunsigned(F.xxhash64(id_col), 64 - _BITS * _LEVELS).alias("place"),
+        *([F.struct(*carried).alias("row")] if carried else [])), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, most)
     rounds = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
@@ -93,7 +95,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
         .when(F.col("place") == F.col("edge"), F.floor(F.col("size") * F.col("part"))).otherwise(0)
     return sized.alias("d").join(chosen.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source"))) \
         .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                (F.col("size") * F.col("rounds") + more).cast("long").alias("taken"))
+                (F.col("size") * F.col("rounds") + more).cast("long").alias("taken"),
+                *(["row"] if carried else []))
 
 
 def rounds_of(table: str) -> Column:
