@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm import language, toxicity
-from postlytics.llm.mixing import mix_sources
+from postlytics.llm.mixing import WORD, mix_sources
 from postlytics.llm.near_duplicates import near_duplicates
 from postlytics.llm.packing import packed_documents
 from postlytics.llm.tables import read_table, stored
@@ -36,15 +36,23 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     """Keep the document with the smallest id of each group of near duplicates.
 
     Documents are near duplicates if they share at least 80% of their five-word
-    shingles. Repeated rows of that id are dropped too.
+    shingles. Texts alone decide, so different texts under one id all stay, and
+    copies without an id are dropped too. Texts without words stay.
     """
-    groups = near_duplicates(docs, words=5, percent=80)
-    dropped = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    rest = docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
-    repeated = rest.groupBy("doc_id").count().filter("count > 1 and doc_id is not null")
-    once = rest.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rest.join(repeated.select("doc_id"), "doc_id", "left_anti").select(docs.columns) \
-        .unionByName(once.select(docs.columns))
+    keyed = docs.withColumn("key_", F.xxhash64("text"))
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    texts = stored(keyed.filter(has_words).select("key_", "text").dropDuplicates(["key_"]), "texts")
+    groups = near_duplicates(texts, id_col="key_", words=5, percent=80).select("key_", "component_id")
+    # A null id counts as larger than all others.
+    first = keyed.filter(has_words).groupBy("key_").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")).alias("first"))
+    kept = first.join(groups, "key_").groupBy("component_id") \
+        .agg(F.min(F.struct("first", "key_")).alias("kept")) \
+        .select(F.col("kept.key_").alias("kept_key"), F.col("kept.first.doc_id").alias("kept_id"))
+    return keyed.filter(has_words).join(
+        kept, (F.col("key_") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id")),
+        "left_semi").dropDuplicates(["key_"]).select(docs.columns) \
+        .unionByName(docs.filter(~has_words))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,3 +14,11 @@ def test_mixing_keeps_sources_of_one_long_document(spark):
     got = corpus_pipeline.mix_to_target_weights(spark, docs, "")
     assert got.columns == docs.columns
     assert Counter(r.source for r in got.collect()) == {"a": 2, "b": 1, "c": 1}
+
+
+def test_near_duplicates_are_judged_by_text_not_by_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, two), (2, two), (2, three), (3, one + " end"), (None, three), (None, three), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got)) == [(1, one), (1, two), (2, three), (4, "")]
