@@ -13,9 +13,11 @@ from postlytics.llm import language, near_duplicates, quality, toxicity
 from postlytics.llm.licenses import scan_licenses
 from postlytics.llm.mixing import mix_sources
 from postlytics.llm.packing import packed_documents
+from postlytics.llm.repeated_lines import drop_repeated_lines
 from postlytics.llm.similar_vectors import link_similar_vectors
 from postlytics.llm.spot_signatures import compare_with_edits
 from postlytics.llm.tables import fold, read_table, stored
+from postlytics.llm.token_alignment import aligned_documents
 from postlytics.llm.warc import read_archives, write_archives
 from postlytics.session import run_folder
 
@@ -94,3 +96,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices of every document that cover at least 80% of a known text."""
     return scan_licenses(read_table(spark, data_dir, "documents"), coverage=0.8)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document at least five documents share, and a checksum of the rest."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"), documents=5, characters=40) \
+        .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alignment of two tokenizers on every document, and how common its token links are."""
+    return aligned_documents(read_table(spark, data_dir, "documents"))
