@@ -17,6 +17,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +130,8 @@ class Aligner:
     b: ByteTokenizer | PieceTokenizer
 
     def __post_init__(self) -> None:
+        if len(self.a.tokens) * len(self.b.tokens) > 1 << 32:
+            raise ValueError("the vocabularies are too large for 32-bit links")
         self.lengths = [np.array([len(t) for t in side.tokens]) for side in (self.a, self.b)]
         # Each id as text with the sign after it: within a group, and at the end of its side.
         self.written = [np.array([f"{i}{sign}" for sign in signs for i in range(len(side.tokens))], "S")
@@ -137,7 +140,7 @@ class Aligner:
     def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
         """For each text: tokens of both sides, groups, checksum of the groups, and links.
 
-        Links are numbers id of a * size of b + id of b, as sorted unsigned 64-bit numbers.
+        Links are numbers id of a * size of b + id of b, as sorted unsigned 32-bit numbers.
         A text that is empty or changed by a tokenizer has none of all.
         """
         chosen, ids = [], ([], [])
@@ -156,7 +159,7 @@ class Aligner:
         ends_a, ends_b = (np.cumsum(n[x]) for n, x in zip(self.lengths, (a, b), strict=True))
         last_a = shared_ends(ends_a, ends_b)
         last_b = np.searchsorted(ends_b, ends_a[last_a])
-        links = a[last_a].astype(np.uint64) * np.uint64(len(self.b.tokens)) + b[last_b].astype(np.uint64)
+        links = (a[last_a] * len(self.b.tokens) + b[last_b]).astype(np.uint32)
 
         # In writing, the b tokens of a group follow its a tokens.
         written = np.empty(len(a) + len(b), np.result_type(*self.written))
@@ -194,23 +197,33 @@ def align_tokens(documents: DataFrame, tokenizers: str | None = None,
     ids, written `a1,a2|b1;a3|b2,b3`) and `links`, as in `Aligner.align`. Null and empty
     texts, and texts that a tokenizer does not give back unchanged, have zeros and ''.
     """
-    @F.pandas_udf("n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
-    def align(texts: pd.Series) -> pd.DataFrame:
-        aligner = _aligner(tokenizers or os.environ["TOKENIZER_DIR"], byte_file, piece_file)
-        texts = texts.fillna("")
-        part = texts.str.len().cumsum() // _CHARACTERS_AT_ONCE
-        return pd.DataFrame([row for _, some in texts.groupby(part) for row in aligner.align(list(some))],
-                            columns=["n_a", "n_b", "n_groups", "groups_sha256", "links"])
+    names = ["n_a", "n_b", "n_groups", "groups_sha256", "links"]
 
-    return documents.select(id_col, align(text_col).alias("alignment")).select(id_col, "alignment.*")
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(tokenizers or os.environ["TOKENIZER_DIR"], byte_file, piece_file)
+        for batch in batches:
+            ids, texts = batch["id"], batch["text"].fill_null("").to_pylist()
+            start = characters = 0
+            for stop, text in enumerate(texts, 1):
+                characters += len(text)
+                if characters >= _CHARACTERS_AT_ONCE or stop == len(texts):
+                    rows = aligner.align(texts[start:stop])
+                    yield pa.RecordBatch.from_arrays(
+                        [ids[start:stop], *map(pa.array, zip(*rows, strict=True))], ["id", *names])
+                    start, characters = stop, 0
+
+    source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(align, f"id {kind}, n_a long, n_b long, n_groups long, "
+                                    "groups_sha256 string, links binary").withColumnRenamed("id", id_col)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each link occurs in all texts: `link` and `n`."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        links, times = np.array([], np.uint64), np.array([], int)
+        links, times = np.array([], np.uint32), np.array([], int)
         for frame in frames:
-            new, n = np.unique(np.frombuffer(b"".join(frame.links), np.uint64), return_counts=True)
+            new, n = np.unique(np.frombuffer(b"".join(frame.links), np.uint32), return_counts=True)
             links, place = np.unique(np.concatenate((links, new)), return_inverse=True)
             times = np.bincount(place, np.concatenate((times, n)), len(links)).astype(int)
         yield pd.DataFrame({"link": links.astype(np.int64), "n": times})
@@ -227,9 +240,9 @@ def score_links(aligned: DataFrame, counts: DataFrame, pieces: int) -> DataFrame
     The counts go to every task; their number is bounded by the vocabularies.
     """
     known = counts.orderBy("link").toPandas()
-    links, times = known.link.to_numpy(np.uint64), known.n.to_numpy(np.int64)
+    links, times = known.link.to_numpy(np.uint32), known.n.to_numpy(np.int64)
     most = np.zeros(pieces, np.int64)
-    second = (links % np.uint64(pieces)).astype(int)
+    second = (links % np.uint32(pieces)).astype(int)
     np.maximum.at(most, second, times)
     best = times == most[second]
 
@@ -237,7 +250,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, pieces: int) -> DataFrame
     def score(found: pd.Series) -> pd.DataFrame:
         rows = []
         for one in found:
-            place = np.searchsorted(links, np.frombuffer(one, np.uint64))
+            place = np.searchsorted(links, np.frombuffer(one, np.uint32))
             rows.append((best[place].sum(), times[place].sum()))
         return pd.DataFrame(rows, columns=["n_best", "count_sum"], dtype="int64")
 
