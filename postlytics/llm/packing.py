@@ -2,29 +2,50 @@
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from postlytics.llm.tables import stored
+from postlytics.llm.token_alignment import BYTE_LETTERS
 
 PIECES_PER_TASK = 10_000
 _REMEMBERED_WORDS = 1_000_000
+_CHARACTERS_AT_ONCE = 2_000_000
 # White space to Python but not to tokenizers, and letters whose lower case depends on others.
 _SPECIAL = "\x1c\x1d\x1e\x1f\u03a3\u0130"
+_WORD_END = "\x01"
+_LATIN_END = "\u0250"
 
 
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _letter_encoding(path: str) -> tuple[Encoding, np.ndarray]:
+    """A fast encoding of words of letters, each with `_WORD_END` after it, and which ids end words."""
+    with open(path, encoding="utf-8") as file:
+        described = json.load(file)
+    special, suffix = {t["id"] for t in described["added_tokens"]}, described["model"]["end_of_word_suffix"]
+    ranks, ends = {}, np.zeros(len(described["model"]["vocab"]) + len(special), bool)
+    for entry, i in described["model"]["vocab"].items():
+        if i not in special:
+            stem = entry.removesuffix(suffix)
+            ends[i] = stem != entry
+            ranks[bytes(map(BYTE_LETTERS.__getitem__, stem)) + _WORD_END.encode() * bool(ends[i])] = i
+    return Encoding(path, pat_str=f"[^{_WORD_END}]+{_WORD_END}", mergeable_ranks=ranks, special_tokens={}), ends
+
+
 class WordEncoder:
     """Token ids of texts, for a tokenizer that lower-cases, drops white space and splits
     letters from punctuation.
@@ -36,48 +57,56 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer, normalizers
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # For words that are in normal form already.
         self.plain = Tokenizer.from_file(path)
         self.plain.normalizer = normalizers.Sequence([])
-        for tokenizer in (self.tokenizer, self.plain):
-            tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.letters, self.ends = _letter_encoding(path)
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def learn(self, words: set[str]) -> None:
-        """Remember the ids of lower-case words."""
-        if len(self.known) + len(words) > _REMEMBERED_WORDS:
-            self.known = {}
-        marked = [w for w in words - self.known.keys() if w[-1] in ".," and w[:-1].isalpha()]
-        new = ((words - set(marked)) | {w[:-1] for w in marked} | {".", ","}) - self.known.keys()
-        plain = sorted(w for w in new if is_normalized("NFC", w))
+        """Remember the ids of lower-case words.
+
+        When too many are known, those learned last are forgotten: common words come early.
+        """
+        known = self.known
+        new = {w for w in words if w not in known}
+        if len(known) + len(new) > _REMEMBERED_WORDS:
+            self.known = known = dict(islice(known.items(), _REMEMBERED_WORDS // 2))
+            new = {w for w in words if w not in known}
+        marked = {w for w in new if w[-1] in ".," and w[:-1].isalpha()}
+        stems = {w[:-1] for w in marked} | {".", ","}
+        new = (new - marked) | {w for w in stems if w not in known}
+        simple = [w for w in new if w.isalpha() and max(w) < _LATIN_END]
+        ids = np.array(self.letters.encode_ordinary(_WORD_END.join([*simple, ""])), np.uint32)
+        # The last id of a word stands for an entry with a word end.
+        stops = 4 * (np.flatnonzero(self.ends[ids]) + 1) if simple else []
+        found = ids.tobytes()
+        known.update((w, found[a:b]) for w, a, b in zip(simple, [0, *stops], stops, strict=False))
+        plain = [w for w in new if w not in known and is_normalized("NFC", w)]
         for start in range(0, len(plain), 5000):
             some = plain[start:start + 5000]
-            found = self.plain.encode_batch(some, add_special_tokens=False)
-            self.known.update((w, _as_bytes(e.ids)) for w, e in zip(some, found, strict=True))
-        self.known.update((w, self._encode(w)) for w in new - self.known.keys())
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
+            found = self.plain.encode_batch_fast(some, add_special_tokens=False)
+            known.update((w, _as_bytes(e.ids)) for w, e in zip(some, found, strict=True))
+        known.update((w, self._encode(w)) for w in new if w not in known)
+        known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
 
     def words(self, text: str) -> list[str] | None:
         """Lower-case words of the text; None if it must be encoded as a whole."""
-        return None if any(c in text for c in _SPECIAL) else text.lower().split()
-
-    def encode(self, text: str) -> bytes:
-        """Ids of the whole text as little-endian unsigned 32-bit numbers."""
-        words = self.words(text)
-        if words is None:
-            return self._encode(text)
-        out = []
-        for start in range(0, len(words), _REMEMBERED_WORDS // 4):
-            some = words[start:start + _REMEMBERED_WORDS // 4]
-            try:
-                out.append(b"".join(map(self.known.__getitem__, some)))
-            except KeyError:
-                self.learn(set(some))
-                out.append(b"".join(map(self.known.__getitem__, some)))
-        return b"".join(out)
+        lower = text.lower()
+        whole = any(c in text for c in _SPECIAL) or any(t in lower for t in self.added)
+        return None if whole else lower.split()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
+        split = [self.words(t) for t in texts]
+        self.learn(set().union(*filter(None, split)))
+        find = self.known.__getitem__
+        return [self._encode(t) if words is None else b"".join(map(find, words))
+                for t, words in zip(texts, split, strict=True)]
 
 
 @cache
@@ -100,14 +129,11 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: i
         encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"],
                                                      "word_bpe_49k.json"))
         for whole in frames:
-            for first in range(0, len(whole), 500):
-                frame = whole.iloc[first:first + 500]
-                texts = [t or "" for t in frame.text]
-                if sum(map(len, texts)) < 20_000_000:
-                    encoder.learn({w for t in texts for w in encoder.words(t) or ()})
+            part = whole.text.str.len().fillna(0).cumsum() // _CHARACTERS_AT_ONCE
+            for _, frame in whole.groupby(part):
                 rows = []
-                for doc, text in zip(frame.id, texts, strict=True):
-                    ids = encoder.encode(text) + end
+                for doc, ids in zip(frame.id, encoder.encode([t or "" for t in frame.text]), strict=True):
+                    ids += end
                     rows.extend((doc, i, i * capacity, len(part) // 4, part)
                                 for i, part in enumerate(ids[a:a + 4 * capacity] for a in
                                                          range(0, len(ids), 4 * capacity)))

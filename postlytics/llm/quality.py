@@ -18,16 +18,17 @@ STATISTICS = ["word_length", "upper", "digits", "marks", "symbols", "repeats", "
 _USUAL = {"upper": 0.04, "marks": 0.03, "commonest": 0.05}
 _ORDINARY_WORDS = 25
 _UPPER, _DIGIT, _MARK, _SYMBOL, _SPACE = 1, 2, 3, 4, 5
+_MARKS = ".,;:!?'\"()-、。「」，；：！？（）"
 
 
 @cache
 def _kinds() -> np.ndarray:
     kinds = np.zeros(0x110000, np.uint8)
-    for code in range(0x3000):
+    for code in range(0x110000):
         char = chr(code)
         kinds[code] = (_UPPER if char.isupper() else _DIGIT if char.isdigit()
                        else _SPACE if char.isspace() else 0 if char.isalpha()
-                       else _MARK if char in ".,;:!?'\"()-" else _SYMBOL)
+                       else _MARK if char in _MARKS else _SYMBOL)
     return kinds
 
 

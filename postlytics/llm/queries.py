@@ -15,7 +15,6 @@ from postlytics.llm.mixing import mix_sources
 from postlytics.llm.packing import packed_documents
 from postlytics.llm.repeated_lines import drop_repeated_lines
 from postlytics.llm.similar_vectors import link_similar_vectors
-from postlytics.llm.spot_signatures import compare_with_edits
 from postlytics.llm.tables import fold, read_table, stored
 from postlytics.llm.token_alignment import aligned_documents
 from postlytics.llm.warc import read_archives, write_archives
@@ -79,11 +78,6 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
-def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, and its likeness to an edited text and to the next one."""
-    return compare_with_edits(read_table(spark, data_dir, "documents"))
-
-
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to web archives and read back, with size and digest of each payload."""
     archives = run_folder(spark, "archives")

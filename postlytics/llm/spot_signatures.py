@@ -2,14 +2,16 @@
 
 A signature is the chain of content words that follows a very common word. The
 set of a text's signatures is its fingerprint: it follows the running text and
-ignores headings, menus and other lists, which have few common words.
+ignores headings, menus and other lists, which have few common words. Chains that
+their own hash selects are added, so that texts with few common words, or in other
+languages, have fingerprints that grow with the text too.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Very common words of English, German, French and Spanish.
@@ -20,17 +22,18 @@ ANCHORS = (
     "el los las una del y es por con no se lo para su al").split()
 
 CHAIN = 2
-ROWS_PER_BUCKET = 10_000
-_MOST_LEVELS = 16
-_LAST = (1 << 63) - 1
+# Besides chains after common words, one in eight of all chains counts, and about 16 more.
+SELECTED_SHARE, SELECTED_AT_LEAST = 1 / 8, 16
 
 
 def with_signatures(df: DataFrame, text_col: str, into: str, anchors: list[str] | None = None,
                     chain: int = CHAIN) -> DataFrame:
     """Add the sorted distinct 32-bit hashes of the text's spot signatures.
 
-    Without any common word every word starts a chain. A text that has characters
-    but no words has one signature, itself; an empty or null text has none.
+    Chains count if they follow a common word or if their hash is small enough: one in
+    eight, and 16 more in texts of any length. So a common word more or less changes one
+    signature. A text that has characters but no words has one signature, itself; an
+    empty or null text has none.
     """
     common = "|".join(anchors or ANCHORS)
     following = rf"(\S+(?: +\S+){{0,{chain - 1}}})"
@@ -38,15 +41,18 @@ def with_signatures(df: DataFrame, text_col: str, into: str, anchors: list[str]
     # Each run of common words becomes a mark on the word after it.
     marks = F.regexp_replace("words_", rf"(?<= )(?:{common})(?= )", "^")
     marked = F.replace(F.regexp_replace(marks, r" \^(?= \^)", ""), F.lit(" ^ "), F.lit(" ^"))
-    every = F.regexp_extract_all("words_", F.lit(rf" (?={following})"), F.lit(1))
-    whole = F.when(F.length(text_col) > 0, F.array(text_col)).otherwise(F.array().cast("array<string>"))
-    found = F.when(F.size("spots_") > 0, F.col("spots_")) \
-        .when(F.length(F.trim("words_")) > 0, every).otherwise(whole)
+    hashes = lambda chains: F.transform(chains, lambda s: F.hash(s))
+    share = SELECTED_SHARE + SELECTED_AT_LEAST / F.size("every_")
+    selected = F.filter("every_", lambda h: F.pmod(h, F.lit(1 << 20)) < F.col("most_"))
+    whole = F.when(F.length(text_col) > 0, F.array(F.hash(text_col))).otherwise(F.array().cast("array<int>"))
     # Separate steps, so that no expression is evaluated twice.
     return df.withColumn("words_", words) \
-        .withColumn("spots_", F.regexp_extract_all(marked, F.lit(rf"\^(?={following})"), F.lit(1))) \
-        .withColumn(into, F.sort_array(F.array_distinct(F.transform(found, lambda s: F.hash(s))))) \
-        .drop("words_", "spots_")
+        .withColumn("spots_", hashes(F.regexp_extract_all(marked, F.lit(rf"\^(?={following})"), F.lit(1)))) \
+        .withColumn("every_", hashes(F.regexp_extract_all("words_", F.lit(rf" (?={following})"), F.lit(1)))) \
+        .withColumn("most_", share * (1 << 20)) \
+        .withColumn(into, F.sort_array(F.array_distinct(
+            F.when(F.size("every_") > 0, F.concat("spots_", selected)).otherwise(whole)))) \
+        .drop("words_", "spots_", "every_", "most_")
 
 
 def as_text(signatures: Column) -> Column:
@@ -54,99 +60,16 @@ def as_text(signatures: Column) -> Column:
     return F.array_join(signatures.cast("array<string>"), " ")
 
 
-def likeness(a: Column, b: Column, least: float = 0.02) -> Column:
-    """Jaccard similarity of two signature sets; below `least` it may be given as 0.
+def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
+    """Jaccard similarity of two signature sets; with `least`, smaller ones may be given as 0.
 
-    Sets are divided into classes by their length, each 1 / `least` times the one
-    before. The sets of classes that aren't neighbours cannot reach `least` and are
-    not compared. Two empty sets are equal.
+    For that, sets are divided into classes by their length, each 1 / `least` times the
+    one before. Sets of classes that aren't neighbours cannot reach `least` and are not
+    compared. Two empty sets are equal.
     """
-    length_class = lambda s: F.floor(F.log(F.size(s) + F.lit(1.0)) / math.log(1 / least))
     shared = F.size(F.array_intersect(a, b))
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0) \
-        .when(F.abs(length_class(a) - length_class(b)) > 1, 0.0) \
-        .otherwise(shared / (F.size(a) + F.size(b) - shared))
-
-
-def _search_order(bounds: list[int], levels: int) -> list[int]:
-    """Sorted bounds as an implicit binary tree: the children of k are 2k and 2k + 1."""
-    full = bounds + [_LAST] * ((1 << levels) - 1 - len(bounds))
-    tree = [0] * len(full)
-
-    def fill(node: int, low: int, high: int) -> None:
-        if low < high:
-            middle = (low + high) // 2
-            tree[node - 1] = full[middle]
-            fill(2 * node, low, middle)
-            fill(2 * node + 1, middle + 1, high)
-
-    fill(1, 0, len(full))
-    return tree
-
-
-def with_next(documents: DataFrame, id_col: str, carried: list[str]) -> DataFrame:
-    """Add `next_<column>` of the document with the next smaller id, in one shuffle.
-
-    After the smallest id comes the largest. Equal ids follow each other in the order
-    of the carried columns, and null ids count as the smallest. Rows are dealt into
-    ranges of ids whose upper ends are ids of the table; the row at the upper end is
-    also sent to the range above, where it follows the last row.
-    """
-    lowest = -_LAST
-    ids = documents.select(id_col)
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(lowest))
-    n, most = ids.agg(F.count("*"), F.max(key)).first()
-    levels = min(_MOST_LEVELS, max(0, math.ceil(math.log2(max(1, n / ROWS_PER_BUCKET)))))
-    bounds: list[int] = []
-    if levels:
-        shares = [i / (1 << levels) for i in range(1, 1 << levels)]
-        bounds = sorted(set(ids.agg(F.percentile_approx(
-            key, shares, 100 << levels)).first()[0]) - {most})
-    tree = F.array(*[F.lit(b).cast("long") for b in _search_order(bounds, levels)]) \
-        if levels else None
-
-    def bucket(value: Column) -> Column:
-        if tree is None:
-            return F.lit(0)
-        steps = F.array(*[F.lit(0)] * levels)
-        return F.aggregate(steps, F.lit(1), lambda node, _: (
-            node * 2 + (value > F.element_at(tree, node)).cast("int"))) - (1 << levels)
-
-    row = documents.withColumn("key_", key).withColumn("own_", bucket(F.col("key_")))
-    above = bucket(F.col("key_") + 1) if levels else F.lit(0)
-    copies = F.array_compact(F.array(
-        F.struct(F.col("own_").alias("bucket"), F.lit(0).alias("kind")),
-        F.when((F.col("key_") < most) & (above != F.col("own_")),
-               F.struct(above.alias("bucket"), F.lit(1).alias("kind"))),
-        F.when(F.col("key_") == most, F.struct(F.lit(0).alias("bucket"), F.lit(2).alias("kind")))))
-    dealt = row.withColumn("copy_", F.explode(copies)).drop("own_")
-    order = Window.partitionBy("copy_.bucket").orderBy(
-        F.col("copy_.kind") == 2, F.col("key_").desc(), *carried)
-    for column in carried:
-        dealt = dealt.withColumn(f"next_{column}", F.lead(column).over(order))
-    return dealt.filter("copy_.kind = 0").drop("key_", "copy_")
-
-
-def compare_with_edits(documents: DataFrame, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """Fingerprint each text and the text with its second half replaced.
-
-    The last half of the characters gives way to the beginning of the next
-    document's text. Columns: the id, `n_chars`, `edited_sha256`, `fingerprint`,
-    `edited_fingerprint`, and `near_edited` and `near_next`, the likeness to the edited
-    text and to the next document. A null text counts as empty.
-    """
-    texts = with_signatures(documents.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")),
-        "text", "signatures")
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
-                      F.substring(F.col("next_text"), F.lit(1), half))
-    rows = with_signatures(with_next(texts, "id", ["text", "signatures"])
-                           .withColumn("edited", edited), "edited", "edited_signatures")
-    return rows.select(
-        F.col("id").alias(id_col), F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("signatures")).alias("fingerprint"),
-        as_text(F.col("edited_signatures")).alias("edited_fingerprint"),
-        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+    similarity = shared / (F.size(a) + F.size(b) - shared)
+    if least > 0:
+        length_class = lambda s: F.floor(F.log(F.size(s) + F.lit(1.0)) / math.log(1 / least))
+        similarity = F.when(F.abs(length_class(a) - length_class(b)) > 1, 0.0).otherwise(similarity)
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(similarity)

@@ -30,15 +30,11 @@ _CHARACTERS_AT_ONCE = 1_000_000
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letters that stand for bytes in vocabularies of byte-level tokenizers.
-
-    Printable Latin-1 characters stand for themselves, all other bytes for the letters
-    from U+0100 on.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+# The letters that stand for bytes in vocabularies of byte-level tokenizers: printable
+# Latin-1 characters stand for themselves, all other bytes for the letters from U+0100 on.
+_PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {chr(b): b for b in _PLAIN} \
+    | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in _PLAIN)}
 
 
 class ByteTokenizer:
@@ -52,8 +48,7 @@ class ByteTokenizer:
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         special = {t["id"] for t in described["added_tokens"]}
-        letters = _byte_letters()
-        ranks = {bytes(map(letters.__getitem__, entry)): i
+        ranks = {bytes(map(BYTE_LETTERS.__getitem__, entry)): i
                  for entry, i in described["model"]["vocab"].items() if i not in special}
         self.encoding = Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.tokens = [b""] * (max(ranks.values()) + 1)

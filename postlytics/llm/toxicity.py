@@ -28,11 +28,11 @@ _PUNCTUATION = ".,;:?!\"'()[]{}<>*#%&|-_"
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|^[{_SIGNS}]+[^\W\d_]|[^\W\d_][{_SIGNS}]+$")
 _LONG_RUN = re.compile(r"(.)\1\1")
-_DOTTED = re.compile(r"(?:[^\W\d_][.\-_]){3,}[^\W\d_]")
-_SPACED_LETTERS = 4
+_DOTTED = re.compile(r"(?:[^\W\d_][.\-_]){2,}[^\W\d_]")
+_SPACED_LETTERS = 3
 _REPEATS = re.compile(r"(.)\1+", re.DOTALL)
 _MARKS = "".join(c for c in _PUNCTUATION if c not in LOOKALIKES)
-_LONGEST_WORD = 40  # characters without repeats; longer tokens are keys or addresses, not disguised words
+_LONGEST_WORD = 40  # characters without repeats; longer tokens are read in overlapping pieces
 
 _SYMBOLS = 28  # word boundary, a to z, any other letter
 
@@ -118,7 +118,7 @@ def _has_long_run(text: str) -> bool:
 
 
 def _spaced_runs(tokens: list[str]) -> set[str]:
-    """Runs of at least four single letters, joined."""
+    """Runs of at least three single letters, joined."""
     single = np.fromiter(map(len, tokens), np.int64, len(tokens)) == 1
     edges = np.flatnonzero(np.diff(np.concatenate(([False], single, [False]))))
     return {"".join(tokens[a:b]) for a, b in edges.reshape(-1, 2) if b - a >= _SPACED_LETTERS}
@@ -153,21 +153,22 @@ def restored_words(text: str | None, language: np.ndarray) -> set[str]:
     words = {t for t in stripped if t.isalpha()}
     disguised = set()
     if _has_long_run(" ".join(words)):
-        disguised = {t for t in words if _LONG_RUN.search(t) and _is_short(t)}
+        disguised = {t for t in words if _LONG_RUN.search(t)}
     # A sign at the edge of a word may be a mark or a letter: both readings count.
     edged = {t for t in (t.strip(_MARKS) for t in distinct) if t and (t[0] in "!|*" or t[-1] in "!|*")}
     for token in edged:
         disguised.update(t for t in (token, token.lstrip(_PUNCTUATION), token.rstrip(_PUNCTUATION))
-                         if _DISGUISED.search(t) and _is_short(t))
+                         if _DISGUISED.search(t))
     runs = _spaced_runs(tokens)
     for token in stripped - words:
         words.update(_WORD.findall(token))
-        if _DISGUISED.search(token) and _is_short(token):
+        if _DISGUISED.search(token):
             disguised.add(token)
         elif _DOTTED.fullmatch(token):
             runs.add(re.sub(r"[.\-_]", "", token))
-    return words.union((restore_word(token, language) for token in disguised),
-                       *(_spaced_words(run, language) for run in runs))
+    short = {token for token in disguised if _is_short(token)}
+    return words.union((restore_word(token, language) for token in short),
+                       *(_spaced_words(run, language) for run in runs | (disguised - short)))
 
 
 PREFIX = 4
@@ -231,24 +232,26 @@ def fit(documents: DataFrame, labelled: DataFrame, text_col: str = "text",
     """Learn the letter model from all documents and the word weights from labelled ones.
 
     `labelled` holds ids with labels 0 or 1. At most `sample_rows` of them, chosen
-    by a hash of the id, train the word weights. A word or stem becomes a term
+    by a hash of the id, train the word weights; of equal ids one row counts, and of
+    different labels of one id the larger. A word or stem becomes a term
     when at least `least_documents` toxic documents hold it and it is three times
     as common in toxic documents as in all of them.
     """
     language = letter_trigrams(documents, text_col)
     chosen = labelled.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()) \
         .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
-        .orderBy(F.xxhash64("id"), "label").limit(sample_rows)
+        .groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "label").limit(sample_rows)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def words(frames):
         for frame in frames:
-            yield pd.DataFrame({"label": frame.label, "words": [
+            yield pd.DataFrame({"key": frame.key, "label": frame.label, "words": [
                 sorted(with_stems(restored_words(t, language))) for t in frame.text]})
 
     # The sample is bounded by `sample_rows`, so sending it to every task is safe.
-    sample = texts.join(F.broadcast(chosen), "id").select("label", "text") \
-        .mapInPandas(words, "label int, words array<string>").persist()
+    sample = texts.join(F.broadcast(chosen), "id") \
+        .select(F.xxhash64("id").alias("key"), "label", "text") \
+        .mapInPandas(words, "key long, label int, words array<string>").dropDuplicates(["key"]).persist()
     total = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(total) < 2:
         sample.unpersist()

@@ -18,7 +18,6 @@ from postlytics.session import run_folder
 def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [None, "", "It's a test,  isn't it?\n", "x\x1cy \x01 z", "<|endoftext|> ends", "é 語 ΣΑΣ",
              "many words of text " * 90, "one two", "one two", "12345 " * 40]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlytics.llm import language, quality, toxicity
 from postlytics.llm.licenses import TEMPLATES, LicenseScanner, align, scan_licenses
-from postlytics.llm.spot_signatures import compare_with_edits
+from postlytics.llm.spot_signatures import ANCHORS, likeness, with_signatures
 
 
 def _sentence(rng, words, n=30):
@@ -126,24 +125,40 @@ def test_license_notices_name_the_right_relative():
     assert scanner.scan("Released under the Foo License, by all means.") == []
 
 
-def test_fingerprints_of_edited_texts(spark, monkeypatch):
-    from postlytics.llm import spot_signatures
-    monkeypatch.setattr(spot_signatures, "ROWS_PER_BUCKET", 5)  # many ranges of ids
+def _plain_signatures(text):
+    """Chains of two content words after common words, as the text of each chain."""
+    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    content = [i for i, w in enumerate(words) if w not in ANCHORS]
+    return {tuple(words[j] for j in content[k:k + 2]) for k, i in enumerate(content)
+            if i and words[i - 1] in ANCHORS}
+
+
+def test_signatures_follow_common_words_and_change_little_with_one_more(spark):
     rng = random.Random(5)
-    words = "the of and is river stone bridge cloud Träume épée 語 walks falls".split()
-    texts = {i * 7 % 97: _sentence(rng, words, rng.randrange(0, 40)) for i in range(60)}
-    texts |= {200: "", 201: "the the the", 202: "!!!", 203: "word " * 3, 204: "the " * 20_000}
-    df = spark.createDataFrame([*texts.items(), (300, None)], "doc_id long, text string").repartition(4)
-    got = {r.doc_id: r for r in compare_with_edits(df).collect()}
-    texts[300] = ""
-    order = sorted(texts, reverse=True)
-    assert len(got) == len(texts)
-    for doc, after in zip(order, order[1:] + order[:1], strict=True):
-        text, half = texts[doc], len(texts[doc]) // 2
-        edited = text[:len(text) - half] + texts[after][:half]
-        assert got[doc].n_chars == len(text)
-        assert got[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest(), doc
-        assert 0 <= got[doc].near_edited <= 1 and 0 <= got[doc].near_next <= 1
-        if edited == text:
-            assert got[doc].fingerprint == got[doc].edited_fingerprint and got[doc].near_edited == 1
-    assert compare_with_edits(df.filter(F.lit(False))).count() == 0
+    plain = [f"{a}{b}" for a in "river stone bridge cloud épée 語".split() for b in "aeiou"]
+    texts = [_sentence(rng, [*plain, "the", "of", "und"], n) for n in (1, 2, 5, 40, 300)]
+    for n in (12, 40, 200):
+        text = _sentence(rng, plain, n)
+        texts += [text, f"{text} the {plain[0]}"]
+    texts += ["", "the the the", "!!!", None]
+    rows = with_signatures(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text", "s")
+    got = {r.id: set(r.s) for r in rows.collect()}
+    assert all(len(got[i]) >= len(_plain_signatures(t or "")) for i, t in enumerate(texts))
+    assert not got[len(texts) - 1] and not got[len(texts) - 4] and got[len(texts) - 2]
+    for i in (5, 7, 9):  # with and without one common word
+        assert len(got[i] & got[i + 1]) >= 0.5 * len(got[i] | got[i + 1]), texts[i]
+    pairs = spark.createDataFrame([([1, 2, 3], [2, 3, 4]), ([], []), ([1], []), ([1], list(range(1000)))],
+                                  "a array<int>, b array<int>")
+    assert [r[0] for r in pairs.select(likeness(F.col("a"), F.col("b"))).collect()] == [0.5, 1.0, 0.0, 0.001]
+
+
+def test_short_and_long_disguises_are_read():
+    model = _letters("ass numbskull the garden " * 20)
+    assert {"ass"} <= toxicity.restored_words("you a s s", model) & toxicity.restored_words("a.s.s", model)
+    long = "-".join(["garden"] * 9) + "-numb5kull"
+    assert "numbskull" in toxicity.restored_words(long, model)
+
+
+def test_emoji_junk_counts_as_symbols():
+    place = quality.STATISTICS.index("symbols")
+    assert quality.text_statistics("🎉🎉 \ufffd\ufffd" * 50)[place] > quality.text_statistics("漢字 かな。" * 50)[place] + 1
