@@ -2,13 +2,15 @@
 
 Used where Spark's DataFrame API has no call: checking whether a path exists or
 is a file, listing and renaming. Renames commit streaming batches and move
-loaded source files; nothing here deletes anything.
+loaded source files. Only folders below a run folder of this process can be deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from postlytics.session import is_of_this_run
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system of `path` and the path as a Hadoop Path."""
@@ -36,6 +38,31 @@ def move_data_files(spark: SparkSession, src: str, archive: str, files: list[str
     return len(files)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path`, in order; none if it does not exist."""
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; `target` must not exist. A failed rename raises an error."""
+    fs, to = hadoop_fs(spark, target)
+    _, path = hadoop_fs(spark, source)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(path, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def delete_folder_of_this_run(spark: SparkSession, path: str) -> None:
+    """Delete a folder below a run folder of this process; any other path raises an error."""
+    if not is_of_this_run(path):
+        raise PermissionError(f"{path} was not made by this run")
+    fs, jpath = hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when `path` exists and is a file rather than a folder."""
     fs, jpath = hadoop_fs(spark, path)

@@ -44,3 +44,21 @@ def first_frames(posts: DataFrame, seen: DataFrame, window_us: int) -> DataFrame
         & (F.col("old_us").isNull() | (F.col("old_us") > F.col("new_us")))
         & (F.col("before_us").isNull() | (F.col("new_us") - F.col("before_us") > window_us))) \
         .select("post.*")
+
+
+def overtaken(first: DataFrame, new: DataFrame, window_us: int) -> DataFrame:
+    """Frames found to be first that a frame of `new` precedes by at most `window_us`.
+
+    `first` has id_str and first_seen, `new` holds the `seen_times` of frames that have
+    arrived since. Only frames of the same or the next slot can be overtaken.
+    """
+    us = F.unix_micros("first_seen")
+    slot = F.call_function("div", us - F.pmod(us, F.lit(window_us)), F.lit(window_us))
+    stored = first.withColumn("us", us).withColumn("own_slot", slot).alias("f")
+    reach = new.select("id_str", "slot", "first_us", "last_us", F.explode(F.array(
+        F.col("slot"), F.col("slot") + 1)).alias("own_slot")).alias("n")
+    before = F.when(F.col("n.slot") == F.col("f.own_slot"), F.col("first_us") < F.col("us")) \
+        .otherwise(F.col("last_us") >= F.col("us") - window_us)
+    return stored.join(reach, (F.col("f.id_str") == F.col("n.id_str"))
+                       & (F.col("f.own_slot") == F.col("n.own_slot")) & before, "left_semi") \
+        .select(first.columns)

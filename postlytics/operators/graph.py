@@ -1,9 +1,9 @@
-"""PageRank over a directed graph given as an edge DataFrame."""
+"""PageRank and core numbers of a graph given as an edge DataFrame."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -71,3 +71,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         raise RuntimeError(f"PageRank still changes by {stats['delta']} after {max_iter} rounds")
     plan.unpersist()
     return ranks
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """(node, core) of the graph that links src and dst of every edge, in either direction.
+
+    A node's core is the largest k for which it belongs to a set of nodes that each have
+    at least k links within the set. Every node starts with its number of links and then,
+    round by round, takes the largest k for which k of its neighbours have k or more. No
+    number ever rises, so the rounds end when their sum stays the same. A node's
+    neighbours are counted by number first, so a node with very many links is no burden.
+    Each round is checkpointed to the session's checkpoint folder.
+    """
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    links = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    cores = links.groupBy(F.col("src").alias("node")).agg(F.count("*").cast("int").alias("core")).checkpoint()
+    total, before = cores.agg(F.sum("core")).first()[0], None
+    at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("core")))
+    while total != before:
+        around = links.join(cores.withColumnRenamed("node", "dst"), "dst") \
+            .groupBy(F.col("src").alias("node"), "core").agg(F.count("*").alias("n"))
+        cores = around.withColumn("core", F.least("core", at_least)).groupBy("node") \
+            .agg(F.max("core").cast("int").alias("core")).checkpoint()
+        total, before = cores.agg(F.sum("core")).first()[0], total
+    return cores

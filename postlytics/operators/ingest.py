@@ -3,7 +3,7 @@
 Each message value is parsed once with `from_json`; bad input never stops a job.
 The outcome of a message is the first rule that applies:
 
-- malformed: the value is NULL or not a JSON object, or favorite_count / user.id
+- malformed: the value is NULL or not a JSON object, has text after the object, or favorite_count / user.id
   is present but not an integer (a JSON integer or a string of base-10 digits)
   in range (32-bit / 64-bit);
 - missing_id: id_str absent, null or '';
@@ -29,6 +29,8 @@ from postlytics.schemas import (
 
 # The text of a JSON object starts with a brace after optional JSON white space.
 OBJECT_START = r"^[ \t\r\n]*\{"
+# It also ends with one.
+OBJECT_ALONE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -39,6 +41,16 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return F.from_json(F.when(text.rlike(OBJECT_START), text), schema, _JSON_OPTIONS)
 
 
+def only_object(text: Column) -> Column:
+    """The text if it holds one JSON object and nothing after it, else NULL.
+
+    The JSON parser stops at the end of the first object. As the only element of an
+    array, the object must be followed by the array's end.
+    """
+    alone = text.rlike(OBJECT_ALONE) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.when(alone, text)
+
+
 def _with_user(p: Column) -> Column:
     # A user that is not an object is present but has no fields.
     no_fields = F.struct(*[F.lit(None).cast("string").alias(f) for f in USER_SCHEMA.fieldNames()])
@@ -54,7 +66,7 @@ def with_parsed(df: DataFrame, value: str = "raw_value", out: str = "p") -> Data
     filters on its fields are not pushed below it, which would make Spark
     evaluate `from_json` once per use.
     """
-    parsed = F.transform(F.array(parse_object(F.col(value), POST_VALUE_SCHEMA)), _with_user)
+    parsed = F.transform(F.array(parse_object(only_object(F.col(value)), POST_VALUE_SCHEMA)), _with_user)
     return df.select(*df.columns, F.explode(parsed).alias(out))
 
 

@@ -10,13 +10,16 @@ from postlytics.functions.time import parse_created_at
 from postlytics.operators import accounts
 from postlytics.operators import entities as E
 from postlytics.operators import reports as R
+from postlytics.operators.active_users import calendar_ranges, hourly_users, users_in_ranges
 from postlytics.operators.sinks import export_report
 from postlytics.operators.tables import save_table
 from postlytics.plans import posts as posts_sql
+from postlytics.plans.files import staged_lines
 from postlytics.plans.posts import posts, posts_with_ts, validated_frames
 from postlytics.schemas import FRAME_KEY
 from postlytics.session import run_database, run_folder
 from postlytics.sources.frames import distinct_frames, table_path
+from postlytics.sources.staged import parse_current, parse_legacy
 
 # The range of the time-range report, in the source time format.
 RANGE_START = "Tue Feb 10 02:36:10 +0000 2026"
@@ -173,14 +176,12 @@ def user_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.activity_sessions(posts(spark, data_dir))
 
 
-def refresh_named_reports(spark: SparkSession, data_dir: str,
-                          names: tuple[str, str, str] = (
-                              "posts_per_hour", "avg_length_by_location", "posts_per_user"),
-                          mode: str = "overwrite") -> DataFrame:
-    """Rebuild the hour, location and user reports as the catalog tables `names`.
+def save_named_reports(spark: SparkSession, data_dir: str, names: tuple[str, str, str],
+                       mode: str = "errorifexists") -> DataFrame:
+    """Save the hour, location and user reports as the catalog tables `names`.
 
-    Returns the rows of all three. With mode `errorifexists` an existing table
-    stays as it is and the call fails; `append` adds the rows to it.
+    Returns the rows of all three. Without a mode an existing table stays as it is and
+    the call fails; `overwrite` replaces its rows and `append` adds to them.
     """
     stored = f"{run_folder(spark, 'named_reports')}/posts"
     posts(spark, data_dir).select("created_at", "user_location", "user_id", "text") \
@@ -196,6 +197,29 @@ def refresh_named_reports(spark: SparkSession, data_dir: str,
     return parts[0].union(parts[1]).union(parts[2])
 
 
+def refresh_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the three reports that dashboards read, under their usual table names."""
+    return save_named_reports(spark, data_dir, ("posts_per_hour", "avg_length_by_location", "posts_per_user"),
+                              mode="overwrite")
+
+
+def users_in_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many accounts posted on each day, in each week and in all, from hourly summaries."""
+    path = f"{run_folder(spark, 'hourly_users')}/summaries"
+    hourly_users(posts(spark, data_dir)).write.mode("append").parquet(path)
+    summaries = spark.read.parquet(path)
+    return users_in_ranges(summaries, calendar_ranges(summaries))
+
+
+def posts_with_profile_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged posts of all layouts with their author's profile as known when each was written."""
+    staged = staged_lines(spark, data_dir)
+    loaded = parse_current(staged.where(F.col("layout") == "current"), ["line_id"]) \
+        .unionByName(parse_legacy(staged, ["line_id"]).drop("layout"))
+    return accounts.with_profile_then(loaded.select("line_id", "id_str", "user_id", "created_ts"),
+                                      accounts.profiles(validated_frames(spark, data_dir)))
+
+
 def rejects_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected frames per UTC hour of broker time and reason."""
     rejected = distinct_frames(validated_frames(spark, data_dir)

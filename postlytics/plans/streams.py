@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.fs import delete_folder_of_this_run
 from postlytics.operators import ingest
 from postlytics.operators.reconcile import reconcile
 from postlytics.plans.files import dump_lines, staged_lines
-from postlytics.schemas import FRAME_KEY, POSTS_TS_SCHEMA
+from postlytics.schemas import FRAME_KEY, POSTS_SCHEMA, POSTS_TS_SCHEMA
 from postlytics.session import run_database, run_folder, use_utc
 from postlytics.sources.dumps import dump_values
 from postlytics.sources.frames import read_frames, table_path
 from postlytics.sources.staged import parse_current, parse_legacy
-from postlytics.streaming import jobs
+from postlytics.streaming import erasure, jobs
 from postlytics.streaming.sources import frame_file_stream
 
 ONCE = {"availableNow": True}
@@ -39,12 +40,12 @@ def _run(query) -> None:
 
 
 def _ingest(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    """Run the ingest to its end; the names of its posts table and quarantine folder."""
+    """Run the ingest to its end; its posts table and the folder with `posts` and `quarantine`."""
     folder, frames = _setup(spark, data_dir, job)
     table = f"{run_database(spark, folder)}.posts"
     _run(jobs.ingest_posts(frames, table, f"{folder}/posts", f"{folder}/quarantine",
                            f"{folder}/checkpoint", ONCE))
-    return table, f"{folder}/quarantine"
+    return table, folder
 
 
 def ingest_stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +56,25 @@ def ingest_stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per topic partition and day that an ingest lost and doubled no frame."""
-    table, quarantine = _ingest(spark, data_dir, "reconcile_ingest")
+    table, folder = _ingest(spark, data_dir, "reconcile_ingest")
     rejects = spark.read.schema(spark.table(table).select(*FRAME_KEY).schema) \
-        .option("recursiveFileLookup", "true").parquet(quarantine)
+        .option("recursiveFileLookup", "true").parquet(f"{folder}/quarantine")
     source = read_frames(spark, table_path(data_dir, "post_messages"))
     return reconcile(source, spark.table(table), rejects)
 
 
+def erase_accounts(spark: SparkSession, data_dir: str,
+                   user_ids: tuple[str, ...] = ("27410593", "880211045")) -> DataFrame:
+    """Ingest all frames, then delete everything that two accounts posted; the posts that stay."""
+    table, folder = _ingest(spark, data_dir, "erase_accounts")
+    replaced = erasure.erase_accounts(spark, user_ids, f"{folder}/posts", POSTS_SCHEMA,
+                                      f"{folder}/quarantine", jobs.QUARANTINE_SCHEMA)
+    for old in replaced:
+        delete_folder_of_this_run(spark, old)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def stream_flush_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream kept posts into a table, skipping batches without any."""
     folder, frames = _setup(spark, data_dir, "flush_nonempty")

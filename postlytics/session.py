@@ -29,6 +29,9 @@ DEFAULT_CONF = {
 }
 
 
+_run_folders: set[str] = set()
+
+
 def build_session(app_name: str = "postlytics", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs expect (UTC, AQE on)."""
@@ -75,7 +78,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     shared folder lives.
     """
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", name)
-    return f"{shared_folder(spark)}/postlytics/{safe}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/postlytics/{safe}-{uuid.uuid4().hex[:12]}"
+    _run_folders.add(folder)
+    return folder
+
+
+def is_of_this_run(path: str) -> bool:
+    """True for paths below a folder that `run_folder` named in this process."""
+    return any(path.startswith(f"{folder}/") and ".." not in path for folder in _run_folders)
 
 
 def run_database(spark: SparkSession, folder: str, prefix: str = "postlytics") -> str:

@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from postlytics.fs import subfolders
 from postlytics.functions.time import time_slot
 from postlytics.operators import ingest
-from postlytics.operators.first_frames import first_frames, seen_times
+from postlytics.operators.first_frames import first_frames, overtaken, seen_times
 from postlytics.operators.publish import messages
 from postlytics.operators.sinks import delimited_lines
 from postlytics.schemas import FLAT_SCHEMA, FRAME_KEY, POSTS_COLUMNS, POSTS_SCHEMA
 from postlytics.sources.frames import decode_frames
+from postlytics.streaming.rewrite import rewrite_batches
 from postlytics.streaming.sinks import (
-    batch_name, committed, create_batch_table, remember_frames, unseen_frames, upsert, write_batch)
+    batch_name, commit_write, committed, create_batch_table, remember_frames, unseen_frames, upsert,
+    write_batch)
 
 DEFAULT_TRIGGER = {"processingTime": "15 seconds"}
 
@@ -33,6 +36,12 @@ DEFAULT_TRIGGER = {"processingTime": "15 seconds"}
 SHARED_SCHEMA = T.StructType([T.StructField("source", T.StringType()), *FLAT_SCHEMA.fields])
 
 
+# Rejected frames as they stand in a quarantine.
+QUARANTINE_SCHEMA = T.StructType([*[POSTS_SCHEMA[c] for c in FRAME_KEY],
+                                  T.StructField("reason", T.StringType()),
+                                  T.StructField("raw_value", T.StringType())])
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(
         **(trigger or DEFAULT_TRIGGER)).start()
@@ -243,6 +252,28 @@ def live_hourly_counts(posts: DataFrame, table: str, root: str, checkpoint: str,
 FIRST_SEEN_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("first_seen", T.TimestampType())])
 
 
+def _withdraw_overtaken(new: DataFrame, path: str, name: str, window_us: int) -> None:
+    """Remove stored first frames below `path` that late frames of the batch `name` precede.
+
+    `new` holds the `seen_times` of the batch. The list of removed frames is stored first,
+    so a replayed batch removes the same ones.
+    """
+    spark = new.sparkSession
+    listed = f"{path.rstrip('/')}/_withdrawn/{name}"
+    if not committed(spark, listed):
+        earliest = new.agg(F.timestamp_micros(F.min("first_us"))).first()[0]
+        if earliest is None or not any(f.startswith("batch-") for f in subfolders(spark, path)):
+            return
+        stored = spark.read.schema(FIRST_SEEN_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+        late = overtaken(stored.where(F.col("first_seen") > F.lit(earliest)), new, window_us).select(*FRAME_KEY)
+        commit_write(late.write.format("parquet"), spark, listed)
+    gone = spark.read.schema(T.StructType([POSTS_SCHEMA[c] for c in FRAME_KEY])).parquet(listed)
+    if not gone.isEmpty():
+        rewrite_batches(spark, path.rstrip("/"), FIRST_SEEN_SCHEMA,
+                        lambda rows: rows.join(gone, FRAME_KEY, "left_anti"),
+                        lambda rows: rows.join(gone, FRAME_KEY, "left_semi"))
+
+
 def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7 days",
                  trigger: dict | None = None, method: str = "exact") -> StreamingQuery:
     """Keep the first frame of each post id: a kept frame is dropped when another
@@ -251,8 +282,8 @@ def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7
 
     method='exact' applies that rule to all frames that have arrived, in any order. The
     times of each post id stand beside the output in one folder per `window` of broker
-    time, and a batch reads only the folders it can touch. A frame already written
-    stays if an earlier one arrives after it. method='first_arrival' uses Spark's
+    time, and a batch reads only the folders it can touch. If a frame arrives late, the
+    frames that it precedes are taken out of the output again. method='first_arrival' uses Spark's
     `dropDuplicatesWithinWatermark` instead: it keeps the first frame to arrive and
     forgets an id `window` after that frame, so a chain of repeats longer than `window`
     yields a second survivor.
@@ -276,6 +307,7 @@ def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7
         slots = {r.slot - back for r in new.select("slot").distinct().collect() for back in (0, 1)}
         folders = [f for f in (f"{times}/slot={s}" for s in sorted(slots))
                    if committed(batch.sparkSession, f)]
+        _withdraw_overtaken(new, path, name, window_us)
         seen = batch.sparkSession.read.schema(new.schema).option("basePath", times) \
             .parquet(*folders) if folders else new.where(F.lit(False))
         write_batch(first_frames(posts, seen, window_us).withColumnRenamed("msg_ts", "first_seen"),
