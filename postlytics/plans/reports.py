@@ -11,6 +11,8 @@ from postlytics.operators import accounts
 from postlytics.operators import entities as E
 from postlytics.operators import reports as R
 from postlytics.operators.active_users import calendar_ranges, hourly_users, users_in_ranges
+from postlytics.operators.field_drift import fields_per_day
+from postlytics.operators.ingest import is_json_object
 from postlytics.operators.sinks import export_report
 from postlytics.operators.tables import save_table
 from postlytics.plans import posts as posts_sql
@@ -220,6 +222,18 @@ def posts_with_profile_then(spark: SparkSession, data_dir: str) -> DataFrame:
                                       accounts.profiles(validated_frames(spark, data_dir)))
 
 
+def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: every field that frames carry, with its types and the number of frames."""
+    frames = distinct_frames(validated_frames(spark, data_dir).where(is_json_object(F.col("p")))
+                             .select(*FRAME_KEY, F.to_date("msg_ts").alias("day"), F.col("raw_value").alias("value")))
+    path = f"{run_folder(spark, 'fields')}/counts"
+    # The outermost object has no path of its own; its row counts the frames of the day.
+    fields_per_day(frames).write.parquet(path)
+    counts = spark.read.parquet(path)
+    days = counts.where("path IS NULL").select("day", F.col("frames").alias("day_frames"))
+    return counts.where("path IS NOT NULL").join(days, "day").select("day", "path", "type", "frames", "day_frames")
+
+
 def rejects_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected frames per UTC hour of broker time and reason."""
     rejected = distinct_frames(validated_frames(spark, data_dir)

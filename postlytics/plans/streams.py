@@ -21,6 +21,7 @@ from postlytics.sources.dumps import dump_values
 from postlytics.sources.frames import read_frames, table_path
 from postlytics.sources.staged import parse_current, parse_legacy
 from postlytics.streaming import erasure, jobs
+from postlytics.streaming import reports as live_reports
 from postlytics.streaming.sources import frame_file_stream
 
 ONCE = {"availableNow": True}
@@ -121,7 +122,7 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_update_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the posts-per-user report current by per-batch upserts."""
+    """Keep the posts-per-user report current from the stream."""
     folder, frames = _setup(spark, data_dir, "user_counts")
     table = f"{run_database(spark, folder)}.posts_per_user"
     _run(jobs.update_counts(frames, table, f"{folder}/report", f"{folder}/checkpoint",
@@ -130,7 +131,7 @@ def stream_update_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_update_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the posts-per-hour report current by per-batch upserts."""
+    """Keep the posts-per-hour report current from the stream."""
     folder, frames = _setup(spark, data_dir, "hourly_counts")
     table = f"{run_database(spark, folder)}.posts_per_hour"
     _run(jobs.update_counts(frames, table, f"{folder}/report", f"{folder}/checkpoint",
@@ -138,6 +139,22 @@ def stream_update_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.table(table)
 
 
+def latest_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post once, in its latest state, kept current from the stream."""
+    folder, frames = _setup(spark, data_dir, "latest_posts")
+    table = f"{run_database(spark, folder)}.latest_posts"
+    _run(live_reports.latest_posts(frames, table, f"{folder}/posts", f"{folder}/checkpoint", ONCE))
+    return spark.table(table)
+
+
+def live_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags that trend now: scores that halve every 6 hours, kept current from the stream."""
+    folder, frames = _setup(spark, data_dir, "trending_hashtags")
+    table = f"{run_database(spark, folder)}.trending_hashtags"
+    _run(live_reports.trending_hashtags(frames, table, f"{folder}/scores", f"{folder}/checkpoint", trigger=ONCE))
+    return spark.table(table)
+
+
 def live_posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two chained queries: frames to a deduplicated posts folder, then windowed
     hourly counts with a 4-day watermark from that folder."""

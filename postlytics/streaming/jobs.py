@@ -25,6 +25,7 @@ from postlytics.operators.publish import messages
 from postlytics.operators.sinks import delimited_lines
 from postlytics.schemas import FLAT_SCHEMA, FRAME_KEY, POSTS_COLUMNS, POSTS_SCHEMA
 from postlytics.sources.frames import decode_frames
+from postlytics.streaming.merged import MergedTable
 from postlytics.streaming.rewrite import rewrite_batches
 from postlytics.streaming.sinks import (
     batch_name, commit_write, committed, create_batch_table, remember_frames, unseen_frames, upsert,
@@ -42,12 +43,13 @@ QUARANTINE_SCHEMA = T.StructType([*[POSTS_SCHEMA[c] for c in FRAME_KEY],
                                   T.StructField("raw_value", T.StringType())])
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a stream writer, by default with a micro-batch every 15 seconds."""
     return writer.option("checkpointLocation", checkpoint).trigger(
         **(trigger or DEFAULT_TRIGGER)).start()
 
 
-def _each_new_frame(frames: DataFrame, root: str, checkpoint: str, trigger: dict | None,
+def each_new_frame(frames: DataFrame, root: str, checkpoint: str, trigger: dict | None,
                     write: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Call `write` with the frames of each micro-batch that are not yet stored below
     `root`, and with the batch's name. `frames` has the columns of FRAME_KEY.
@@ -63,7 +65,7 @@ def _each_new_frame(frames: DataFrame, root: str, checkpoint: str, trigger: dict
         finally:
             new.unpersist()
 
-    return _start(frames.writeStream.foreachBatch(run), checkpoint, trigger)
+    return start(frames.writeStream.foreachBatch(run), checkpoint, trigger)
 
 
 def validated_stream(frames: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def ingest_posts(frames: DataFrame, table: str, table_root: str, quarantine: str
         write_batch(_rejected(batch), quarantine, name, skip_empty=True)
         batch.sparkSession.catalog.refreshTable(table)
 
-    return _each_new_frame(validated_stream(frames), table_root, checkpoint, trigger, write)
+    return each_new_frame(validated_stream(frames), table_root, checkpoint, trigger, write)
 
 
 def flush_nonempty(frames: DataFrame, table: str, table_root: str, checkpoint: str,
@@ -111,7 +113,7 @@ def flush_nonempty(frames: DataFrame, table: str, table_root: str, checkpoint: s
         if write_batch(_kept(batch), table_root, name, skip_empty=True):
             batch.sparkSession.catalog.refreshTable(table)
 
-    return _each_new_frame(validated_stream(frames), table_root, checkpoint,
+    return each_new_frame(validated_stream(frames), table_root, checkpoint,
                            trigger or {"processingTime": interval}, write)
 
 
@@ -126,7 +128,7 @@ def append_to_shared_table(frames: DataFrame, table: str, table_root: str, check
         write_batch(posts.select(*SHARED_SCHEMA.names), table_root, name, skip_empty=True)
         batch.sparkSession.catalog.refreshTable(table)
 
-    return _each_new_frame(validated_stream(frames), table_root, checkpoint, trigger, write)
+    return each_new_frame(validated_stream(frames), table_root, checkpoint, trigger, write)
 
 
 def load_into_shared_table(posts: DataFrame, source: str, load: str, table: str,
@@ -152,7 +154,7 @@ def stream_to_staging(frames: DataFrame, path: str, checkpoint: str,
         write_batch(delimited_lines(batch.where(F.col("outcome") == "kept")), path, name, "text",
                     skip_empty=True, lineSep="\n")
 
-    return _each_new_frame(validated_stream(frames), path, checkpoint, trigger, write)
+    return each_new_frame(validated_stream(frames), path, checkpoint, trigger, write)
 
 
 def archive_raw(frames: DataFrame, path: str, checkpoint: str, fmt: str = "json",
@@ -162,7 +164,7 @@ def archive_raw(frames: DataFrame, path: str, checkpoint: str, fmt: str = "json"
         columns = ["msg_value"] if fmt == "text" else [*FRAME_KEY, "msg_key", "msg_value"]
         write_batch(batch.select(*columns), path, name, fmt)
 
-    return _each_new_frame(decode_frames(frames), path, checkpoint, trigger, write)
+    return each_new_frame(decode_frames(frames), path, checkpoint, trigger, write)
 
 
 def batch_metrics(frames: DataFrame, root: str, checkpoint: str,
@@ -180,23 +182,24 @@ def batch_metrics(frames: DataFrame, root: str, checkpoint: str,
                            F.count(F.lit(1)).cast("int").alias("partitions"))
         write_batch(row, root, batch_name(batch.sparkSession, checkpoint, batch_id))
 
-    return _start(frames.writeStream.foreachBatch(write), checkpoint, trigger)
+    return start(frames.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def update_counts(frames: DataFrame, table: str, root: str, checkpoint: str, key: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Keep a posts-per-key report current: each micro-batch's counts are added
-    into `table` by upsert. `key` is 'user_id' or 'time' (hour slot)."""
+                  trigger: dict | None = None, merge_after: int = 100) -> StreamingQuery:
+    """Keep a posts-per-key report current in the view `table`: each micro-batch appends
+    its own counts, and the view adds them up. `key` is 'user_id' or 'time' (hour slot)."""
     value = "cnt" if key == "user_id" else "count"
+    total = f"SELECT {key}, sum({value}) AS {value} FROM {{rows}} GROUP BY {key}"
+    target = MergedTable(table, root, total, total, merge_after)
 
     def write(batch: DataFrame, name: str) -> None:
         posts = batch.where(F.col("outcome") == "kept")
         keyed = posts.select(time_slot(F.col("created_at")).alias("time")) if key == "time" \
             else posts.select(key)
-        counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(value))
-        upsert(counts, table, root, [key], name, how="add")
+        target.add(keyed.groupBy(key).agg(F.count(F.lit(1)).alias(value)), name)
 
-    return _each_new_frame(validated_stream(frames), root, checkpoint, trigger, write)
+    return each_new_frame(validated_stream(frames), root, checkpoint, trigger, write)
 
 
 def publish_stream(frames: DataFrame, checkpoint: str, path: str | None = None,
@@ -217,7 +220,7 @@ def publish_stream(frames: DataFrame, checkpoint: str, path: str | None = None,
             write_batch(keyed, path, name)
 
     rows = frames.select(*FRAME_KEY, "msg_ts", F.col("msg_value").cast("string").alias("raw_value"))
-    return _each_new_frame(rows, root, checkpoint, trigger, write)
+    return each_new_frame(rows, root, checkpoint, trigger, write)
 
 
 def posts_stream_to_files(frames: DataFrame, path: str, checkpoint: str,
@@ -227,7 +230,7 @@ def posts_stream_to_files(frames: DataFrame, path: str, checkpoint: str,
     def write(batch: DataFrame, name: str) -> None:
         write_batch(_kept(batch, "msg_ts"), path, name, skip_empty=True)
 
-    return _each_new_frame(validated_stream(frames), path, checkpoint, trigger, write)
+    return each_new_frame(validated_stream(frames), path, checkpoint, trigger, write)
 
 
 def live_hourly_counts(posts: DataFrame, table: str, root: str, checkpoint: str,
@@ -246,7 +249,7 @@ def live_hourly_counts(posts: DataFrame, table: str, root: str, checkpoint: str,
         upsert(batch, table, root, ["window_start"],
                batch_name(batch.sparkSession, checkpoint, batch_id), how="replace")
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 FIRST_SEEN_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("first_seen", T.TimestampType())])
@@ -295,7 +298,7 @@ def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7
     if method == "first_arrival":
         survivors = _kept(rows, "msg_ts").dropDuplicatesWithinWatermark(["id_str"]) \
             .withColumnRenamed("msg_ts", "first_seen")
-        return _start(survivors.writeStream.format("parquet").option("path", path)
+        return start(survivors.writeStream.format("parquet").option("path", path)
                       .outputMode("append"), checkpoint, trigger)
     if method != "exact":
         raise ValueError(f"method must be 'exact' or 'first_arrival', not {method!r}")
@@ -316,4 +319,4 @@ def dedupe_posts(frames: DataFrame, path: str, checkpoint: str, window: str = "7
         new.repartition("slot", F.pmod(F.xxhash64("id_str"), F.lit(8))) \
             .write.mode("append").partitionBy("slot").parquet(times)
 
-    return _each_new_frame(rows, path, checkpoint, trigger, write)
+    return each_new_frame(rows, path, checkpoint, trigger, write)
