@@ -46,6 +46,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Addresses of the visible files in folder `path`."""
+    fs, jpath = hadoop_fs(spark, path)
+    return [s.getPath().toUri().toString() for s in fs.listStatus(jpath)
+            if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder; `target` must not exist. A failed rename raises an error."""
     fs, to = hadoop_fs(spark, target)

@@ -20,7 +20,7 @@ from postlytics.session import run_database, run_folder, use_utc
 from postlytics.sources.dumps import dump_values
 from postlytics.sources.frames import read_frames, table_path
 from postlytics.sources.staged import parse_current, parse_legacy
-from postlytics.streaming import erasure, jobs
+from postlytics.streaming import erasure, jobs, rebuild
 from postlytics.streaming import reports as live_reports
 from postlytics.streaming.sources import frame_file_stream
 
@@ -76,6 +76,17 @@ def erase_accounts(spark: SparkSession, data_dir: str,
     return spark.table(table)
 
 
+def rebuild_posts_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and ingest all frames, then rebuild the posts and the quarantine from the archive."""
+    table, folder = _ingest(spark, data_dir, "rebuild_posts")
+    _, frames = _setup(spark, data_dir, "rebuild_posts")
+    _run(jobs.archive_raw(frames, f"{folder}/archive", f"{folder}/checkpoint-archive", "json", ONCE))
+    rebuild.rebuild_posts(rebuild.read_archive(spark, f"{folder}/archive"), table,
+                          (f"{folder}/posts", f"{folder}/posts-rebuilt"),
+                          (f"{folder}/quarantine", f"{folder}/quarantine-rebuilt"))
+    return spark.table(table)
+
+
 def stream_flush_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream kept posts into a table, skipping batches without any."""
     folder, frames = _setup(spark, data_dir, "flush_nonempty")

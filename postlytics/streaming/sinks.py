@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlytics.fs import hadoop_fs
+from postlytics.fs import data_files, hadoop_fs, move_data_files
 from postlytics.operators.tables import quote_name, sql_string
-from postlytics.schemas import FRAME_KEY
+from postlytics.schemas import FRAME_KEY, POSTS_SCHEMA
 
 
 def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
@@ -45,6 +45,9 @@ def batch_folder(root: str, batch: str) -> str:
 
 # Frame keys are stored in folders of so many consecutive offsets of one topic partition.
 OFFSETS_PER_FOLDER = 1_000_000
+# A folder with more files than this is merged into one file.
+KEY_FILES = 100
+_KEY_SCHEMA = T.StructType([POSTS_SCHEMA[c] for c in FRAME_KEY])
 
 
 def _with_offset_range(frames: DataFrame) -> DataFrame:
@@ -71,8 +74,33 @@ def unseen_frames(batch: DataFrame, root: str) -> DataFrame:
 
 def remember_frames(frames: DataFrame, root: str) -> None:
     """Record the keys of frames whose output is committed. Recording them twice is harmless."""
-    _with_offset_range(frames.select(*FRAME_KEY)).repartition("offsets") \
-        .write.mode("append").partitionBy("offsets").parquet(f"{root.rstrip('/')}/_frames")
+    keys, path = _with_offset_range(frames.select(*FRAME_KEY)), f"{root.rstrip('/')}/_frames"
+    keys.repartition("offsets").write.mode("append").partitionBy("offsets").parquet(path)
+    for r in keys.select("offsets").distinct().collect():
+        _merge_key_files(frames.sparkSession, path, f"offsets={r.offsets}")
+
+
+def _merge_key_files(spark: SparkSession, path: str, name: str) -> None:
+    """Merge the files of one range of offsets once there are more than `KEY_FILES`.
+
+    The merged file joins the old ones before these move to the hidden folder
+    `_replaced`. A stop in between leaves keys twice, which is harmless.
+    """
+    folder, old = f"{path}/{name}", data_files(spark, f"{path}/{name}")
+    if len(old) <= KEY_FILES:
+        return
+    merged = f"{path}/_merged/{name}~{uuid.uuid4().hex[:12]}"
+    spark.read.schema(_KEY_SCHEMA).parquet(folder).distinct().coalesce(1).write.parquet(merged)
+    move_data_files(spark, merged, folder, data_files(spark, merged))
+    move_data_files(spark, folder, f"{path}/_replaced/{name}", old)
+
+
+def recorded_frames(spark: SparkSession, root: str) -> DataFrame:
+    """The keys of all frames that `remember_frames` has recorded below `root`."""
+    path = f"{root.rstrip('/')}/_frames"
+    if not committed(spark, path):
+        return spark.createDataFrame([], _KEY_SCHEMA)
+    return spark.read.schema(_KEY_SCHEMA).parquet(path).select(*FRAME_KEY)
 
 
 def create_batch_table(spark: SparkSession, name: str, root: str, schema: T.StructType,
