@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 
 from postlytics.operators.graph import pagerank
+from postlytics.operators.search import run_indexed_searches
+from postlytics.operators.search_index import add_to_index
 from postlytics.operators.sentiment import held_out
 from postlytics.plans import analytics
 
@@ -75,6 +77,51 @@ def test_search_in_chunks_matches_plain_python(spark, odd_dir, monkeypatch):
     assert got == _brute_search(rows, searches)
 
 
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_search_by_index_matches_plain_python(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    rows, _ = _posts_with_lang(data_dir)
+    searches = pd.read_parquet(f"{data_dir}/saved_searches.parquet")
+    got = [(r.search_id, r.rank, r.id_str) for r in analytics.search_by_index(spark, data_dir).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == _brute_search(rows, searches)
+
+
+def test_indexed_searches_with_short_keywords_and_signs(spark, scratch_dir):
+    # Made-up posts and keywords: signs of patterns, emoji, line ends, short and empty keywords.
+    texts = ["", "a", "ab", "Abc\nabd", "100% sure", "a.c", "x😀y😀", "ÉTÉ à Paris", "aaaa", "\\d+ [ab]", None]
+    keywords = ["", "a", "AB", "abc", "c\na", "0%", "a.c", "😀", "😀y😀", "été", "aaa", "aaaaa", "\\d+", "zzz", "d", None]
+    posts = spark.createDataFrame(
+        [(f"p{i:02}", t, "en" if i % 2 else None, i % 3) for i, t in enumerate(texts)],
+        "id_str string, text string, lang string, favorite_count int") \
+        .selectExpr("*", "cast(null as timestamp) as created_ts")
+    searches = spark.createDataFrame(
+        [(2 * i + k, w, lang, "popular", 50) for i, w in enumerate(keywords) for k, lang in enumerate([None, "en"])],
+        "search_id int, keyword string, lang string, result_type string, max_results int")
+    path = f"{scratch_dir}/index"
+    add_to_index(posts.where("id_str < 'p05'"), path)
+    add_to_index(posts.where("id_str >= 'p04'"), path)  # grows; one post is listed twice
+    got = sorted((r.search_id, r.id_str) for r in run_indexed_searches(posts, searches, path).collect())
+    assert got == sorted(
+        (2 * i + k, f"p{j:02}") for i, w in enumerate(keywords) for k in (0, 1) for j, t in enumerate(texts)
+        if w is not None and t is not None and w.lower() in t.lower() and (k == 0 or j % 2))
+    assert run_indexed_searches(posts, searches.limit(0), path).count() == 0
+
+
+def test_an_index_lookup_opens_only_its_folders(spark, scratch_dir):
+    path = f"{scratch_dir}/index"
+    posts = spark.createDataFrame([("p1", "some words", None, 1, None)],
+                                  "id_str string, text string, lang string, favorite_count int, created_ts timestamp")
+    add_to_index(posts, path)
+    searches = spark.createDataFrame([(1, "word", None, "recent", 5)],
+                                     "search_id int, keyword string, lang string, result_type string, max_results int")
+    searches.write.parquet(f"{scratch_dir}/searches")
+    plan = run_indexed_searches(posts, spark.read.parquet(f"{scratch_dir}/searches"), path) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
 def _numpy_pagerank(edges, d=0.85):
     nodes = sorted({n for e in edges for n in e})
     idx = {n: i for i, n in enumerate(nodes)}
