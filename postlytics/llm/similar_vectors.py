@@ -2,9 +2,10 @@
 
 If two unit vectors lie within a squared distance D, then in at least one of
 their blocks of coordinates they lie within that block's proportional share of D.
-So each block is joined by range on a grid, and pairs close enough in some block
-are confirmed by their exact cosine. A fixed random rotation spreads the
-variance over all blocks.
+So pairs close enough in some block are confirmed by their exact cosine. A fixed
+random rotation spreads the variance over all blocks. The vectors of a group meet part
+by part, every pair once; in a very large group each block is joined by range on a grid,
+where a vector would otherwise be sent to more parts than it has cells.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ VECTORS_PER_TASK = 4000
 # A vector stands in its own cell and visits these neighbours, so two vectors in
 # neighbouring cells meet exactly once.
 _VISITS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# With as many parts as a vector has cells, the grid sends it no more often.
+GRID_FROM = BLOCKS * (1 + len(_VISITS)) * VECTORS_PER_TASK
+_WHOLE_GROUP = -1  # stands for the block where all blocks are compared at once
 
 
 @cache
@@ -40,6 +44,13 @@ def _budgets(size: int, cosine: float) -> np.ndarray:
     return np.array([2 * (1 - cosine) * len(b) / size for b in _blocks(size)]) * (1 + 1e-9) + 1e-12
 
 
+def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows times a power of two, so that squares of tiny or huge numbers are exact, and their norms."""
+    exponents = np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1]
+    scaled = np.ldexp(vectors, -exponents)
+    return scaled, np.linalg.norm(scaled, axis=-1, keepdims=True)
+
+
 def grid_cells(unit: np.ndarray, cosine: float) -> list[tuple[int, int, int, bool]]:
     """Cells (block, x, y, home) in which a unit vector meets its possible neighbours."""
     turned = _rotation(len(unit)) @ unit
@@ -54,26 +65,36 @@ def grid_cells(unit: np.ndarray, cosine: float) -> list[tuple[int, int, int, boo
 
 def _close_pairs(vectors: np.ndarray, home: np.ndarray, sides: np.ndarray, block: int,
                  cosine: float):
-    """Pairs of rows with at least this cosine whose first close block is `block`."""
-    norms = np.linalg.norm(vectors, axis=1)
+    """Pairs of rows with at least this cosine whose first close block is `block`.
+
+    With _WHOLE_GROUP for the block, pairs that are close in any block. If there are
+    two sides, only rows of different sides are paired.
+    """
+    vectors, norms = _scaled(vectors)
     size = vectors.shape[1]
-    turned = (vectors / norms[:, None]) @ _rotation(size).T
+    turned = (vectors / norms) @ _rotation(size).T
+    norms = norms[:, 0]
     blocks, budgets = _blocks(size), _budgets(size, cosine)
-    own = turned[:, blocks[block]]
-    squares = (own ** 2).sum(axis=1)
+    tested = range(len(blocks)) if block == _WHOLE_GROUP else [block]
     apart = bool(sides.any())
-    step = max(1, 2_000_000 // max(1, len(vectors)))
-    for start in range(0, len(vectors), step):
-        rows = slice(start, start + step)
-        near = squares[rows, None] + squares - 2 * own[rows] @ own.T <= budgets[block] + 1e-9
-        near &= home[rows, None] | home
-        near &= np.arange(len(vectors)) > np.arange(len(vectors))[rows, None]
-        if apart:
-            near &= sides[rows, None] != sides
-        a, b = np.nonzero(near)
-        a += start
-        for part in range(0, len(a), 100_000):
-            i, j = a[part:part + 100_000], b[part:part + 100_000]
+    left = np.flatnonzero(sides == 0)
+    right = np.flatnonzero(sides) if apart else left
+    # The product of a row of `ones` and one of `others` is the squared distance in the block.
+    ones, others = {}, {}
+    for k in tested:
+        own = turned[:, blocks[k]]
+        squares, unit = (own ** 2).sum(axis=1, keepdims=True), np.ones((len(own), 1))
+        ones[k], others[k] = np.hstack([own, squares, unit]), np.hstack([-2 * own, unit, squares])
+    step = max(1, 2_000_000 // max(1, len(right)))
+    for start in range(0, len(left), step):
+        a, b = left[start:start + step], right if apart else right[start:]
+        near = np.zeros((len(a), len(b)), bool)
+        for k in tested:
+            near |= ones[k][a] @ others[k][b].T <= budgets[k] + 1e-9
+        near &= home[a, None] | home[b]
+        rows, columns = np.nonzero(near if apart else np.triu(near, 1))
+        for part in range(0, len(rows), 100_000):
+            i, j = a[rows[part:part + 100_000]], b[columns[part:part + 100_000]]
             linked = np.einsum("ij,ij->i", vectors[i], vectors[j]) >= cosine * norms[i] * norms[j]
             i, j = i[linked], j[linked]
             first = np.ones(len(i), bool)
@@ -90,28 +111,35 @@ def link_similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str =
     Returns one row per input row: the id, `n_links` (other rows linked directly),
     `component_id` (the smallest id reachable, its own included) and `kept`, true for
     that smallest id. Null, empty and zero vectors, those with null or non-finite
-    components and those without a group are linked with nothing; vectors of
-    different lengths never link. Equal vectors form one vertex that counts for all.
+    components and those without a group or an id are linked with nothing and kept;
+    vectors of different lengths never link. Equal vectors form one vertex that counts
+    for all.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"),
                           F.col(group_col).cast("string").alias("grp"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = F.col("grp").isNotNull() & (F.size("vector") > 0) & F.forall(
+    usable = F.col("id").isNotNull() & F.col("grp").isNotNull() & (F.size("vector") > 0) & F.forall(
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists("vector", lambda x: x != 0)
     # Negative zero equals zero.
     rows = rows.withColumn("vector", F.when(usable, F.transform("vector", lambda x: x + F.lit(0.0))))
-    distinct = stored(rows.filter("vector is not null and id is not null").groupBy("grp", "vector")
-                      .agg(F.min("id").alias("vertex"), F.count("*").alias("n")), "vectors")
+    distinct = stored(rows.filter("vector is not null").groupBy("grp", "vector")
+                      .agg(F.min("id").alias("vertex"), F.count("*").alias("n"))
+                      .withColumn("size", F.size("vector")), "vectors")
+    on_grid = distinct.groupBy("grp", "size").agg(F.count("*").alias("rows")) \
+        .filter(F.col("rows") > GRID_FROM).select("grp", "size", F.lit(True).alias("on_grid"))
 
     @F.pandas_udf("array<struct<block: int, x: long, y: long, home: boolean>>")
     def cells(column: pd.Series) -> pd.Series:
+        whole = [(_WHOLE_GROUP, 0, 0, True)]
         return pd.Series([[{"block": k, "x": x, "y": y, "home": h} for k, x, y, h in
-                           grid_cells(v / np.linalg.norm(v), cosine)] for v in column])
+                           (whole if v is None else grid_cells(np.divide(*_scaled(v)), cosine))]
+                          for v in column])
 
     cell = ["grp", "size", "block", "x", "y"]
-    placed = stored(distinct.select("grp", "vertex", "n", F.size("vector").alias("size"),
-                                    F.explode(cells("vector")).alias("cell"))
+    placed = stored(distinct.join(on_grid, ["grp", "size"], "left")
+                    .select("grp", "vertex", "n", "size",
+                            F.explode(cells(F.when(F.col("on_grid"), F.col("vector")))).alias("cell"))
                     .select("grp", "size", "vertex", "n", "cell.*"), "vector_cells")
     crowded = placed.groupBy(cell).agg(F.count("*").alias("rows"), F.max("home").alias("any_home")) \
         .filter("rows > 1 and any_home") \
@@ -152,4 +180,4 @@ def link_similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str =
     return rows.join(of_vector, ["grp", "vector"], "left") \
         .select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id"),
-                F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"))
+                F.col("id").eqNullSafe(F.coalesce("component", "id")).alias("kept"))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from postlytics.llm import similar_vectors
 from postlytics.llm.graph import connected_components
 from postlytics.llm.near_duplicates import (
     _merge, band_keys, near_duplicates, registers, shingle_set, word_hashes)
@@ -102,8 +103,12 @@ def test_connected_components(spark):
     assert got == {1: 1, 2: 1, 3: 1, 9: 1, 5: 5, 6: 5, **{20 + i: 20 for i in range(31)}}
 
 
-@pytest.mark.parametrize("size", [3, 16])
-def test_similar_vectors_equal_a_comparison_of_all_pairs(spark, size):
+@pytest.mark.parametrize(("size", "per_task", "grid_from"),
+                         [(3, 4000, 10**6), (16, 20, 10**6), (3, 4000, 0), (16, 5, 0)])
+def test_similar_vectors_equal_a_comparison_of_all_pairs(spark, monkeypatch, size, per_task, grid_from):
+    # Whole groups, groups in parts, grid cells, and grid cells in parts.
+    monkeypatch.setattr(similar_vectors, "VECTORS_PER_TASK", per_task)
+    monkeypatch.setattr(similar_vectors, "GRID_FROM", grid_from)
     rng = np.random.default_rng(size)
     rows = []
     for group in ("a", "b"):
@@ -125,3 +130,13 @@ def test_similar_vectors_equal_a_comparison_of_all_pairs(spark, size):
     assert [got[i].n_links for i in range(n)] == [int(close[i].sum()) - 1 for i in range(n)]
     assert [got[i].component_id for i in range(n)] == _components(n, lambda i, j: close[i, j])
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(n, len(data)))
+
+
+def test_vectors_of_tiny_and_huge_numbers_without_rows_and_without_ids(spark):
+    schema = "vec_id long, embedding array<double>, label string"
+    assert link_similar_vectors(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, [1e-200, 2e-200], "a"), (2, [1e200, 2e200], "a"), (3, [5e-324, 1e-323], "a"), (4, [2.0, -1.0], "a"),
+            (None, [2.0, -1.0], "a"), (None, [9.0, 0.0], "a")]
+    got = link_similar_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(((r.vec_id or 0), r.n_links, (r.component_id or 0), r.kept) for r in got) == [
+        (0, 0, 0, True), (0, 0, 0, True), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
