@@ -28,6 +28,7 @@ _VISITS = ((0, 1), (1, -1), (1, 0), (1, 1))
 # With as many parts as a vector has cells, the grid sends it no more often.
 GRID_FROM = BLOCKS * (1 + len(_VISITS)) * VECTORS_PER_TASK
 _WHOLE_GROUP = -1  # stands for the block where all blocks are compared at once
+_CELL = ["grp", "size", "block", "x", "y"]
 
 
 @cache
@@ -104,6 +105,22 @@ def _close_pairs(vectors: np.ndarray, home: np.ndarray, sides: np.ndarray, block
             yield i[first], j[first]
 
 
+def _tasks(placed: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The vectors of each cell with more than one row, once for each task (i, j) that compares them.
+
+    Cells compress so well that Spark takes them for a small table, whatever their
+    number; the hint keeps it from collecting them on the driver for a broadcast.
+    """
+    crowded = placed.groupBy(_CELL).agg(F.count("*").alias("rows"), F.max("home").alias("any_home")) \
+        .filter("rows > 1 and any_home") \
+        .withColumn("parts", F.ceil(F.col("rows") / VECTORS_PER_TASK).cast("int")) \
+        .drop("rows", "any_home")
+    return placed.join(crowded, _CELL) \
+        .join(distinct.select("grp", "vertex", "vector").hint("merge"), ["grp", "vertex"]) \
+        .withColumn("part", F.explode(pair_of_parts(F.col("vertex"), F.col("parts")))) \
+        .select(*_CELL, "vertex", "n", "home", "vector", "part.*")
+
+
 def link_similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id",
                          vector_col: str = "embedding", group_col: str = "label") -> DataFrame:
     """Link vectors of the same group whose cosine is at least `cosine`.
@@ -136,19 +153,11 @@ def link_similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str =
                            (whole if v is None else grid_cells(np.divide(*_scaled(v)), cosine))]
                           for v in column])
 
-    cell = ["grp", "size", "block", "x", "y"]
-    placed = stored(distinct.join(on_grid, ["grp", "size"], "left")
+    placed = stored(distinct.join(F.broadcast(on_grid), ["grp", "size"], "left")
                     .select("grp", "vertex", "n", "size",
                             F.explode(cells(F.when(F.col("on_grid"), F.col("vector")))).alias("cell"))
                     .select("grp", "size", "vertex", "n", "cell.*"), "vector_cells")
-    crowded = placed.groupBy(cell).agg(F.count("*").alias("rows"), F.max("home").alias("any_home")) \
-        .filter("rows > 1 and any_home") \
-        .withColumn("parts", F.ceil(F.col("rows") / VECTORS_PER_TASK).cast("int")) \
-        .drop("rows", "any_home")
-    tasks = placed.join(crowded, cell) \
-        .withColumn("part", F.explode(pair_of_parts(F.col("vertex"), F.col("parts")))) \
-        .select(*cell, "vertex", "n", "home", "part.*") \
-        .join(distinct.select("grp", "vertex", "vector"), ["grp", "vertex"])
+    tasks = _tasks(placed, distinct)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["vertex", "home"], ignore_index=True)
@@ -169,7 +178,7 @@ def link_similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str =
         counts = [(ids[k], ids[k], links[k]) for k in np.flatnonzero(links)]
         return pd.DataFrame(joined + counts, columns=["a", "b", "links"], dtype="int64")
 
-    found = stored(tasks.groupBy(*cell, "i", "j")
+    found = stored(tasks.groupBy(*_CELL, "i", "j")
                    .applyInPandas(compare, "a long, b long, links long"), "vector_links")
     counts = found.filter("a = b").groupBy(F.col("a").alias("vertex")) \
         .agg(F.sum("links").alias("links"))

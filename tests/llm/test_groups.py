@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from postlytics.llm import similar_vectors
+from postlytics.llm import similar_vectors, tables
 from postlytics.llm.graph import connected_components
 from postlytics.llm.near_duplicates import (
     _merge, band_keys, near_duplicates, registers, shingle_set, word_hashes)
@@ -132,6 +132,20 @@ def test_similar_vectors_equal_a_comparison_of_all_pairs(spark, monkeypatch, siz
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(n, len(data)))
 
 
+def test_vectors_and_their_cells_are_not_collected_for_a_broadcast(spark, monkeypatch):
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return tables.stored(df, name)
+
+    monkeypatch.setattr(similar_vectors, "stored", stored)
+    rows = [(i, [1.0, i % 7 / 10], i % 2) for i in range(40)]
+    assert link_similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).count() == 40
+    joins = [line for line in plans["vector_links"].splitlines() if "Join [" in line and "vertex#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_vectors_of_tiny_and_huge_numbers_without_rows_and_without_ids(spark):
     schema = "vec_id long, embedding array<double>, label string"
     assert link_similar_vectors(spark.createDataFrame([], schema)).count() == 0
