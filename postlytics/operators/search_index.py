@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.session import run_folder
+
 RUN = 3
 # Runs are filed by their first character, so a lookup opens only its own folders.
 FOLDERS = 64
@@ -36,17 +38,26 @@ def add_to_index(posts: DataFrame, path: str) -> None:
     runs = posts.select("id_str", F.explode(F.array_union(F.array(F.lit("")), _runs(F.lower("text"))))
                         .alias("run"))
     (runs.select("run", "id_str", _folder(F.col("run")).alias("folder")).hint("rebalance", "folder")
-     .sortWithinPartitions("folder", "run").write.mode("append").partitionBy("folder").parquet(path))
+     # Neighbouring ids mostly begin alike, so sorted lists of them take little room.
+     .sortWithinPartitions("folder", "run", "id_str")
+     .write.mode("append").option("compression", "zstd").partitionBy("folder").parquet(path))
 
 
 def _rarest(index: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each search the one of its runs that the fewest posts have."""
+    """For each search the one of its runs that the fewest posts have.
+
+    The result is written and read back: Spark then knows how small it is, and does not
+    shuffle the whole index to look the runs up.
+    """
     wanted = keys.select("key", "folder").distinct()
     posts = index.join(wanted, (index.run == wanted.key) & (index.folder == wanted.folder)) \
         .groupBy("key").agg(F.count(F.lit(1)).alias("posts"))
-    return keys.join(posts, "key").groupBy("search_id") \
+    rarest = keys.join(posts, "key").groupBy("search_id") \
         .agg(F.min_by(F.struct("key", "folder"), F.struct("posts", "key")).alias("rarest")) \
         .select("search_id", "rarest.*")
+    path = run_folder(index.sparkSession, "rarest_runs")
+    rarest.write.parquet(path)
+    return index.sparkSession.read.schema(rarest.schema).parquet(path)
 
 
 def indexed_matches(posts: DataFrame, searches: DataFrame, path: str) -> DataFrame:

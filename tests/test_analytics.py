@@ -108,6 +108,28 @@ def test_indexed_searches_with_short_keywords_and_signs(spark, scratch_dir):
     assert run_indexed_searches(posts, searches.limit(0), path).count() == 0
 
 
+def test_lookups_do_not_shuffle_the_index(spark, scratch_dir):
+    # Made-up posts and searches; beside this limit the index is large and the searches are few.
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    posts = spark.range(3000).selectExpr(
+        "concat('p', id) as id_str", "concat('word', id, ' and more ', hex(id * 7919)) as text", "'en' as lang",
+        "cast(id as int) as favorite_count", "cast(null as timestamp) as created_ts")
+    spark.createDataFrame([(1, "word7", None, "popular", 5), (2, "rd", None, "popular", 5)],
+                          "search_id int, keyword string, lang string, result_type string, max_results int") \
+        .coalesce(1).write.parquet(f"{scratch_dir}/searches")
+    add_to_index(posts, f"{scratch_dir}/index")
+    spark.conf.set(limit, "20000")
+    try:
+        found = run_indexed_searches(posts, spark.read.parquet(f"{scratch_dir}/searches"), f"{scratch_dir}/index")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, usual)
+    assert "run#" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "run#" in line]
+    assert [r.id_str for r in found.where("search_id = 1").orderBy("rank").collect()] == ["p799", "p798", "p797", "p796", "p795"]
+
+
 def test_an_index_lookup_opens_only_its_folders(spark, scratch_dir):
     path = f"{scratch_dir}/index"
     posts = spark.createDataFrame([("p1", "some words", None, 1, None)],
