@@ -8,7 +8,9 @@ the ingest goes on with its checkpoint and the new folders, which know all store
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlytics.operators import ingest
 from postlytics.operators.tables import quote_name, sql_string
@@ -33,13 +35,21 @@ def rebuild_posts(archived: DataFrame, table: str, posts: tuple[str, str], quara
     if the archive still holds them; erase these again.
     """
     spark = archived.sparkSession
-    frames = archived.select(*FRAME_KEY)
-    judged = ingest.validate(archived, "msg_value")
-    for (old, new), rows, schema in (
-            (posts, ingest.flatten_posts(judged, FRAME_KEY).select(*POSTS_COLUMNS), POSTS_SCHEMA),
-            (quarantine, ingest.rejected(judged, FRAME_KEY, "msg_value"), QUARANTINE_SCHEMA)):
-        stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(old)
-        write_batch(rows.unionByName(stored.join(frames, FRAME_KEY, "left_anti")), new, "rebuilt")
-    remember_frames(frames.union(recorded_frames(spark, posts[0])).distinct(), posts[1])
+    # Read and parsed once for all outputs. Kept on disk, as an archive may exceed the memory.
+    judged = ingest.validate(archived, "msg_value").select(
+        *FRAME_KEY, "outcome", F.col("p").dropFields("lang", "entities").alias("p"),
+        F.when(F.col("outcome") != "kept", F.col("msg_value")).alias("msg_value")).persist(StorageLevel.DISK_ONLY)
+    frames = judged.select(*FRAME_KEY)
+    known = frames.union(recorded_frames(spark, posts[0])).distinct().persist(StorageLevel.DISK_ONLY)
+    try:
+        for (old, new), rows, schema in (
+                (posts, ingest.flatten_posts(judged, FRAME_KEY).select(*POSTS_COLUMNS), POSTS_SCHEMA),
+                (quarantine, ingest.rejected(judged, FRAME_KEY, "msg_value"), QUARANTINE_SCHEMA)):
+            stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(old)
+            write_batch(rows.unionByName(stored.join(frames, FRAME_KEY, "left_anti")), new, "rebuilt")
+        remember_frames(known, posts[1])
+    finally:
+        known.unpersist()
+        judged.unpersist()
     spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION {sql_string(posts[1])}")
     spark.catalog.refreshTable(table)

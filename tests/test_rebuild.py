@@ -66,6 +66,24 @@ def test_rebuilt_posts_equal_the_archive_and_the_stream_goes_on(spark, small_dir
     assert _rows(quarantine, columns) == _rows(P.rejected_frames(spark, small_dir), columns)
 
 
+def test_a_rebuild_reads_the_archive_once(spark, small_dir):
+    folder, source = run_folder(spark, "rebuild_once"), f"{small_dir}/post_messages.parquet"
+    table = f"{run_database(spark, folder)}.posts"
+    old, new = ([f"{folder}/{part}{end}" for part in ("posts", "quarantine")] for end in ("", "-new"))
+    _run(jobs.ingest_posts(frame_file_stream(spark, source), table, *old, f"{folder}/checkpoint", ONCE))
+    _run(jobs.archive_raw(frame_file_stream(spark, source), f"{folder}/archive", f"{folder}/archived", trigger=ONCE))
+    archive, read = rebuild.read_archive(spark, f"{folder}/archive"), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    rebuild.rebuild_posts(archive.where(counted.asNondeterministic()("msg_offset")), table, *zip(old, new))
+    assert read.value == archive.count()
+    assert _rows(spark.table(table), POSTS_COLUMNS) == _rows(P.posts(spark, small_dir), POSTS_COLUMNS)
+
+
 def test_record_of_stored_frames_stays_in_few_files(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(sinks, "KEY_FILES", 4)
     schema = "topic string, kafka_partition int, msg_offset bigint"
