@@ -56,20 +56,22 @@ def _with_offset_range(frames: DataFrame) -> DataFrame:
         F.floor(F.col("msg_offset") / OFFSETS_PER_FOLDER)))
 
 
-def unseen_frames(batch: DataFrame, root: str) -> DataFrame:
-    """One row per frame of the batch that `remember_frames` has not recorded below `root`.
+def unseen_frames(frames: DataFrame, root: str) -> DataFrame:
+    """The frames that `remember_frames` has not recorded below `root`, or `frames` itself if it has none of them.
 
-    Only the recorded keys in the batch's own ranges of offsets are read.
+    `frames` has one row per frame and is read up to three times. Only the recorded keys
+    in its own ranges of offsets are read.
     """
-    spark = batch.sparkSession
-    distinct = batch.dropDuplicates(FRAME_KEY)
-    ranges = _with_offset_range(batch.select(*FRAME_KEY)).select("offsets").distinct().collect()
+    spark, own = frames.sparkSession, frames.select(*FRAME_KEY)
+    ranges = _with_offset_range(own).select("offsets").distinct().collect()
     folders = [f"{root.rstrip('/')}/_frames/offsets={r.offsets}" for r in ranges]
     stored = [f for f in folders if committed(spark, f)]
     if not stored:
-        return distinct
-    keys = batch.select(*FRAME_KEY).schema
-    return distinct.join(spark.read.schema(keys).parquet(*stored), FRAME_KEY, "left_anti")
+        return frames
+    keys = spark.read.schema(own.schema).parquet(*stored)
+    if keys.join(own, FRAME_KEY, "left_semi").isEmpty():
+        return frames
+    return frames.join(keys, FRAME_KEY, "left_anti")
 
 
 def remember_frames(frames: DataFrame, root: str) -> None:
