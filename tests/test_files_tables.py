@@ -139,6 +139,24 @@ def test_format_round_trip(spark, odd_dir):
         ("json", n, True), ("orc", n, True), ("parquet", n, True)]
 
 
+def test_copies_are_compared_in_one_pass(spark, scratch_dir):
+    # Made-up rows: NULL and '' differ, and a row may stand more than once.
+    rows = {"source": [("a", 1), ("a", 1), (None, 2), ("", None)], "equal": [("", None), ("a", 1), (None, 2), ("a", 1)],
+            "less": [("a", 1), (None, 2), ("", None)], "more": [("a", 1), ("a", 1), (None, 2), ("", None), ("b", 1)],
+            "filled": [("a", 1), ("a", 1), ("", 2), ("", None)], "empty": []}
+    stored = {}
+    for name, some in rows.items():
+        spark.createDataFrame(some, "text string, n int").write.parquet(f"{scratch_dir}/{name}")
+        stored[name] = spark.read.parquet(f"{scratch_dir}/{name}")
+    source = stored.pop("source")
+    found = files.compare_copies(source, stored)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("empty", 0, False), ("equal", 4, True), ("filled", 4, False), ("less", 3, False), ("more", 5, False)]
+    assert [tuple(r) for r in files.compare_copies(stored["empty"], {"none": stored["empty"]}).collect()] == [("none", 0, True)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 + len(stored)
+
+
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_backfill_matches_plain_python(spark, request, which):
     data_dir = request.getfixturevalue(which)
